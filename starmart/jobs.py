@@ -15,7 +15,8 @@ from starmart.operators import checks, quality, reports, staging
 from starmart.operators.dimensions import changes_per_landing, product_dimension, user_dimension
 from starmart.functions import to_money
 from starmart.plans.star import Star, build_star
-from starmart.sources.feeds import read_feeds, read_carts
+from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, scratch_folder
+from starmart.sources.feeds import Feeds, read_carts, read_feeds
 
 # Landing used by the single-landing staging jobs, and the snapshot landing of the as-of jobs.
 STAGED_LANDING = 5
@@ -286,3 +287,87 @@ def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_checks.unionByName(fact_check).select(
         "check_name", "expected", "actual", F.col("expected").eqNullSafe(F.col("actual")).alias("ok")
     )
+
+
+# Loads that write the star under the session's checkpoint folder.
+RUN_LANDING = 3
+RELOAD_AS = 13
+
+
+def _loaded(spark: SparkSession, folder: str, name: str) -> tuple[Warehouse, Feeds]:
+    feeds = read_feeds(spark, folder)
+    return load_all(Warehouse(spark, scratch_folder(spark, name)), feeds), feeds
+
+
+def load_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landing in order into a new warehouse; the fact table read back."""
+    warehouse, _ = _loaded(spark, folder, "load_landings")
+    return warehouse.facts()
+
+
+def run_one_landing(spark: SparkSession, folder: str, k: int = RUN_LANDING) -> DataFrame:
+    """Load landings before k, then landing k alone; the facts that run appended.
+
+    The same landing is then run again, which finds it complete and appends nothing.
+    """
+    feeds = read_feeds(spark, folder)
+    warehouse = Warehouse(spark, scratch_folder(spark, "run_one_landing"))
+    warehouse.create()
+    for batch in landing_ids(feeds):
+        if batch < k:
+            warehouse.load(feeds, batch)
+    warehouse.load(feeds, k)
+    if warehouse.load(feeds, k):
+        raise RuntimeError(f"landing {k} loaded twice")
+    return warehouse.facts().where(F.col("batch_id") == k)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star from all landings over a warehouse that already holds data."""
+    feeds = read_feeds(spark, folder)
+    target = Warehouse(spark, scratch_folder(spark, "full_refresh"))
+    target.create()
+    target.load(feeds, 1)
+    return refresh(target, feeds).facts()
+
+
+def replay_landing(spark: SparkSession, folder: str, k: int = RUN_LANDING) -> DataFrame:
+    """Fact count and revenue after a replay of landing k, a reload of it under a new id, and a refresh."""
+    warehouse, feeds = _loaded(spark, folder, "replay_landing")
+
+    def measure(action: str) -> DataFrame:
+        return warehouse.facts().agg(
+            F.lit(action).alias("action"),
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.sum("total_price").cast("decimal(38,2)").alias("revenue"),
+        )
+
+    warehouse.load(feeds, k)
+    replay_row = measure("replay").collect()
+    warehouse.load(feeds.landing(k), RELOAD_AS, relabel=True)
+    reload_row = measure("reload").collect()
+    warehouse = refresh(warehouse, feeds)
+    refresh_row = measure("refresh").collect()
+    rows = [tuple(r) for r in replay_row + reload_row + refresh_row]
+    return spark.createDataFrame(rows, "action string, fact_rows bigint, revenue decimal(38,2)")
+
+
+def load_landings_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landings all-or-nothing: a landing with any violation is rejected and writes nothing."""
+    feeds = read_feeds(spark, folder)
+    warehouse = Warehouse(spark, scratch_folder(spark, "load_landings_strict"))
+    warehouse.create()
+    rejected = []
+    for batch in landing_ids(feeds):
+        rules = warehouse.load_strict(feeds, batch)
+        if rules is not None:
+            rules.write.mode("overwrite").parquet(warehouse.path("rejections", batch))
+            rejected.append(batch)
+    ids = spark.createDataFrame([(b,) for b in landing_ids(feeds)], "batch_seq int")
+    log = warehouse.landings().where(F.col("batch_id") > 0)
+    return ids.join(log, ids.batch_seq == log.batch_id, "left").select(
+        "batch_seq",
+        F.col("batch_id").isNotNull().alias("accepted"),
+        F.coalesce("fact_rows", F.lit(0).cast("long")).alias("fact_rows"),
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+    )

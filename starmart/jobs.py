@@ -16,7 +16,9 @@ from starmart.operators.dimensions import changes_per_landing, product_dimension
 from starmart.functions import to_money
 from starmart.plans.star import Star, build_star
 from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, scratch_folder
-from starmart.sources.feeds import Feeds, read_carts, read_feeds
+from starmart import schemas
+from starmart.sources import api, roster
+from starmart.sources.feeds import Feeds, read_carts, read_feeds, table_path
 
 # Landing used by the single-landing staging jobs, and the snapshot landing of the as-of jobs.
 STAGED_LANDING = 5
@@ -371,3 +373,100 @@ def load_landings_strict(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("fact_rows", F.lit(0).cast("long")).alias("fact_rows"),
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
     )
+
+
+# Stored API responses and the crew roster.
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(schemas.API_RESPONSES).parquet(table_path(folder, "api_responses"))
+
+
+def api_response_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored responses that yield no records, with the reason."""
+    return api.response_failures(_responses(spark, folder))
+
+
+def api_record_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of usable bodies with a field of the wrong JSON type."""
+    return api.record_rejects(_responses(spark, folder))
+
+
+def scan_api_users(spark: SparkSession, folder: str) -> DataFrame:
+    return api.scan_users(_responses(spark, folder)).drop("has_address")
+
+
+def scan_api_products(spark: SparkSession, folder: str) -> DataFrame:
+    return api.scan_products(_responses(spark, folder))
+
+
+def scan_api_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return api.scan_carts(_responses(spark, folder))
+
+
+def load_api_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The star built from the decoded responses as one landing: table sizes, revenue, set-aside carts.
+
+    Failed responses are skipped (they yield no records) and rejected records never enter the landing.
+    """
+    star = build_star(api.as_feeds(_responses(spark, folder)))
+    facts = star.facts.agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("total_price").cast("decimal(38,2)").alias("revenue")
+    )
+    rejected = star.violations.where(F.col("table_name") == checks.CARTS).agg(
+        F.count_distinct("ord").alias("rejected_carts")
+    )
+    return (
+        _count(star.dim_users, "users")
+        .crossJoin(_count(star.dim_products, "products"))
+        .crossJoin(_count(star.dim_date, "dates"))
+        .crossJoin(facts)
+        .crossJoin(rejected)
+    )
+
+
+def _count(df: DataFrame, name: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def fetch_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch every request of the stored-response table again over HTTP and land the bodies once.
+
+    Each request (seq, endpoint, url) is fetched with a 30 second timeout in
+    parallel tasks; the responses are written once and read back, so later
+    actions never fetch again. Without network every row records its transport error.
+    """
+    requests = _responses(spark, folder).select("seq", "endpoint", "url")
+    landed = scratch_folder(spark, "fetch_payloads")
+    api.fetch(requests, partitions=spark.sparkContext.defaultParallelism).write.parquet(landed)
+    return spark.read.schema(schemas.API_RESPONSES).parquet(landed)
+
+
+def _roster(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    responses = spark.read.schema(schemas.ROSTER_RESPONSES).parquet(table_path(folder, "roster_responses"))
+    crew = spark.read.schema(schemas.CREW).parquet(table_path(folder, "fallback_crew"))
+    return responses, crew
+
+
+def roster_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Each roster fetch decoded, or replaced whole by the fallback roster."""
+    return roster.with_fallback(*_roster(spark, folder))
+
+
+def roster_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One greeting per person on each day's roster, fallback people included."""
+    return roster.messages(roster.people(*_roster(spark, folder)))
+
+
+def land_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the three feeds as typed Parquet, one folder per landing, and profile what was landed."""
+    feeds = read_feeds(spark, folder)
+    landed = scratch_folder(spark, "land_raw_feeds")
+    profiles = []
+    for name, df, has_lines in (
+        ("raw_users", feeds.users, False),
+        ("raw_products", feeds.products, False),
+        ("raw_carts", feeds.carts, True),
+    ):
+        df.write.partitionBy("batch_seq").parquet(f"{landed}/{name}")
+        stored = spark.read.schema(df.schema).parquet(f"{landed}/{name}")
+        profiles.append(quality.feed_profile(stored, name, has_lines))
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])

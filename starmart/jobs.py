@@ -19,6 +19,7 @@ from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh,
 from starmart import schemas
 from starmart.sources import api, roster
 from starmart.sources.feeds import Feeds, read_carts, read_feeds, table_path
+from starmart.streaming.loader import DailyRevenue, StreamLoader, land_in_order
 
 # Landing used by the single-landing staging jobs, and the snapshot landing of the as-of jobs.
 STAGED_LANDING = 5
@@ -470,3 +471,62 @@ def land_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
         stored = spark.read.schema(df.schema).parquet(f"{landed}/{name}")
         profiles.append(quality.feed_profile(stored, name, has_lines))
     return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
+# Streaming loads: landings arrive in a landing zone in two waves, and the stream stops and restarts between them.
+STREAM_FIRST_WAVE = 6
+STREAM_FILES_PER_TRIGGER = 2
+
+
+def _stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    streamed: tuple[str, ...],
+    others_empty: bool = False,
+    daily: bool = False,
+) -> tuple[Warehouse, str]:
+    feeds = read_feeds(spark, folder)
+    base = scratch_folder(spark, name)
+    zone, work = f"{base}/zone", f"{base}/work"
+    warehouse = Warehouse(spark, f"{base}/warehouse")
+    ids = landing_ids(feeds)
+    for wave in ([k for k in ids if k <= STREAM_FIRST_WAVE], [k for k in ids if k > STREAM_FIRST_WAVE]):
+        land_in_order(feeds, zone, wave)
+        hook = DailyRevenue(warehouse, f"{base}/daily_revenue") if daily else None
+        StreamLoader(
+            spark, zone, work, warehouse, streamed, others_empty, STREAM_FILES_PER_TRIGGER, hook
+        ).run()
+    return warehouse, base
+
+
+def incremental_cart_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Carts streamed landing by landing into the star; the fact table after all landings."""
+    warehouse, _ = _stream(spark, folder, "incremental_cart_stream", ("raw_carts",))
+    return warehouse.facts()
+
+
+def stream_user_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The users change feed streamed into the user dimension; the dimension after all landings."""
+    warehouse, _ = _stream(spark, folder, "stream_user_upserts", ("raw_users",), others_empty=True)
+    return warehouse.dimension("dim_users")
+
+
+def stream_product_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing's catalogue streamed into the product dimension; the dimension after all landings."""
+    warehouse, _ = _stream(spark, folder, "stream_product_upserts", ("raw_products",), others_empty=True)
+    return warehouse.dimension("dim_products")
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue kept current as carts stream in; its latest snapshot."""
+    warehouse, base = _stream(spark, folder, "stream_daily_revenue", ("raw_carts",), daily=True)
+    return DailyRevenue(warehouse, f"{base}/daily_revenue").snapshot(warehouse.completed()[-1])
+
+
+def stream_landing_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three feeds streamed; every landing's quarantine, written once per landing."""
+    warehouse, _ = _stream(spark, folder, "stream_landing_violations", ("raw_users", "raw_products", "raw_carts"))
+    return spark.read.schema(schemas.VIOLATIONS).parquet(warehouse.path("violations")).select(
+        "table_name", "ord", "batch_seq", "rule"
+    )

@@ -15,9 +15,9 @@ from starmart.operators import checks, quality, reports, staging
 from starmart.operators.dimensions import changes_per_landing, product_dimension, user_dimension
 from starmart.functions import to_money
 from starmart.plans.star import Star, build_star
-from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, scratch_folder
+from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, sales_view, scratch_folder
 from starmart import schemas
-from starmart.sources import api, roster
+from starmart.sources import api, exports, roster
 from starmart.sources.feeds import Feeds, read_carts, read_feeds, table_path
 from starmart.streaming.loader import DailyRevenue, StreamLoader, land_in_order
 
@@ -530,3 +530,69 @@ def stream_landing_violations(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.VIOLATIONS).parquet(warehouse.path("violations")).select(
         "table_name", "ord", "batch_seq", "rule"
     )
+
+
+# Deliveries to reporting tools.
+JDBC_URL = "jdbc:derby:memory:{name};create=true"
+JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def _stored_star(warehouse: Warehouse) -> dict:
+    return exports.star_tables(
+        warehouse.dimension("dim_users"),
+        warehouse.dimension("dim_products"),
+        warehouse.dimension("dim_date"),
+        warehouse.facts(),
+    )
+
+
+def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landings, write the four tables as CSV and check each reads back unchanged."""
+    warehouse, _ = _loaded(spark, folder, "export_star_csv")
+    return exports.export_csv(_stored_star(warehouse), f"{warehouse.root}/csv")
+
+
+def export_star_jdbc(spark: SparkSession, folder: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Load the landings, replace the database tables with the star and check each reads back unchanged.
+
+    Without a ``url`` the database is an in-memory one inside this Spark
+    application's own process, reached by nothing else.
+    """
+    warehouse, _ = _loaded(spark, folder, "export_star_jdbc")
+    target = url or JDBC_URL.format(name=warehouse.root.rsplit("-", 1)[-1])
+    return exports.export_jdbc(_stored_star(warehouse), target, properties or JDBC_PROPERTIES)
+
+
+DASHBOARD_REPORTS = {
+    "total_revenue": reports.total_revenue,
+    "revenue_trend": reports.revenue_trend,
+    "monthly_performance": reports.monthly_performance,
+    "revenue_by_category": reports.revenue_by_category,
+    "revenue_by_city": reports.revenue_by_city,
+    "customer_purchase_distribution": reports.customer_purchase_distribution,
+    "revenue_seasonality": reports.revenue_seasonality,
+    "revenue_growth": reports.revenue_growth,
+    "top_products": reports.top_products,
+    "top_customers": reports.top_customers,
+    "revenue_by_category_month": reports.revenue_by_category_month,
+}
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, export the star as CSV, store the sales view, and rebuild every report table from it.
+
+    One row per item written: item, rows. Reports read the stored sales view,
+    so each is one aggregation over one Parquet table.
+    """
+    warehouse, _ = _loaded(spark, folder, "dashboard_refresh")
+    out = f"{warehouse.root}/dashboard"
+    items = [(f"csv_{r.table_name}", r.row_count) for r in
+             exports.export_csv(_stored_star(warehouse), f"{out}/csv").collect()]
+    sales_path = f"{out}/sales"
+    sales_view(warehouse).write.mode("overwrite").parquet(sales_path)
+    sales = spark.read.parquet(sales_path)
+    items.append(("sales", sales.count()))
+    for name, report in DASHBOARD_REPORTS.items():
+        report(sales).write.mode("overwrite").parquet(f"{out}/{name}")
+        items.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(items, "item string, rows bigint")

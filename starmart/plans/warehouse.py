@@ -248,3 +248,21 @@ def refresh(target: Warehouse, feeds: Feeds) -> Warehouse:
     marker = spark.createDataFrame([(fresh.generation,)], "generation int")
     marker.write.mode("overwrite").parquet(f"{target.root.rstrip('/')}/{GENERATIONS}/g={fresh.generation}")
     return fresh
+
+
+def sales_view(warehouse: Warehouse) -> DataFrame:
+    """Each stored fact with its user, product and date as of the latest complete landing."""
+    latest = warehouse.completed()[-1]
+    users = warehouse.snapshot("dim_users", latest).select("user_key", "user_id", "username", "city")
+    products = warehouse.snapshot("dim_products", latest).select("product_key", "product_id", "title", "category")
+    days = warehouse.snapshot("dim_date", latest).select("date_key", "full_date", "year", "month")
+    return (
+        warehouse.facts()
+        .join(users, "user_key")
+        .join(products, "product_key")
+        .join(days, "date_key")
+        .select(
+            "sales_key", "batch_id", "user_id", "username", "city", "product_id", "title", "category",
+            "full_date", "year", "month", "quantity", "total_price",
+        )
+    )

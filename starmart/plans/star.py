@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, full_date
 from starmart.operators import checks
-from starmart.operators.dimensions import price_list, product_dimension, user_dimension
+from starmart.functions import to_money
+from starmart.operators.dimensions import (
+    PRODUCT_ATTRS,
+    USER_ATTRS,
+    latest_by_key,
+    price_list,
+)
 from starmart.operators.keys import number_in_order
 from starmart.sources.feeds import Feeds
 
@@ -63,15 +69,28 @@ class Star:
     def kept_products(self) -> DataFrame:
         return checks.kept(self.checked_products)
 
+    @cached_property
+    def user_labels(self) -> DataFrame:
+        """Per user id: its last kept attributes and first kept landing, without a surrogate key."""
+        return latest_by_key(self.kept_users, "user_id", USER_ATTRS)
+
+    @cached_property
+    def product_labels(self) -> DataFrame:
+        """Per product id: its last kept attributes (price in cents), without a surrogate key."""
+        latest = latest_by_key(self.kept_products, "product_id", PRODUCT_ATTRS)
+        return latest.withColumn("price", to_money(F.col("price")))
+
     @cached_property
     def users(self) -> DataFrame:
         """The user dimension with ``first_batch`` and ``first_ord``."""
-        return user_dimension(self.kept_users)
+        keyed = number_in_order(self.user_labels, "first_batch", "first_ord", out="user_key")
+        return keyed.select("user_key", "user_id", *USER_ATTRS, "first_batch", "first_ord")
 
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension with ``first_batch`` and ``first_ord``."""
-        return product_dimension(self.kept_products)
+        keyed = number_in_order(self.product_labels, "first_batch", "first_ord", out="product_key")
+        return keyed.select("product_key", "product_id", *PRODUCT_ATTRS, "first_batch", "first_ord")
 
     @cached_property
     def dim_users(self) -> DataFrame:
@@ -89,14 +108,14 @@ class Star:
     @cached_property
     def carts(self) -> DataFrame:
         """Carts with the buyer's final labels and every cart-level rule in ``_crules``."""
-        buyers = self.users.select("user_id", "first_batch", "user_key", "username", "city")
+        buyers = self.user_labels.select("user_id", "first_batch", "username", "city")
         return checks.with_buyer_rule(checks.cart_frame(self.feeds.carts), buyers)
 
     @cached_property
     def lines(self) -> DataFrame:
         """Every cart line, priced from its landing's catalogue, with product labels and line rules."""
         catalogue = self.prices.select("batch_seq", "product_id", "sale_price").join(
-            self.products.select("product_id", "product_key", "title", "category"), "product_id"
+            self.product_labels.select("product_id", "title", "category"), "product_id"
         )
         return checks.priced_lines(self.carts, catalogue)
 
@@ -138,10 +157,17 @@ class Star:
             bounds=self.feeds.carts.select("batch_seq", "ord"),
         )
 
+    @cached_property
+    def keyed_lines(self) -> DataFrame:
+        """Numbered kept lines with the user and product surrogate keys."""
+        return self.sale_lines.join(self.users.select("user_id", "user_key"), "user_id").join(
+            self.products.select("product_id", "product_key"), "product_id"
+        )
+
     @cached_property
     def facts(self) -> DataFrame:
         """The sales fact table."""
-        return self.sale_lines.select(
+        return self.keyed_lines.select(
             "sales_key",
             F.col("batch_seq").alias("batch_id"),
             "user_key",

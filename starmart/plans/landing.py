@@ -60,7 +60,7 @@ def upsert(
 class LandingLoad:
     """Landing ``batch`` of ``feeds`` checked and merged onto ``prior``.
 
-    With ``checkpoint`` the checked carts and lines are written once to the
+    With ``checkpoint`` the staged users and products and the checked carts and lines are written once to the
     session's checkpoint folder, so the quarantine, the dimensions and the facts
     all read them instead of recomputing the joins, and a lost executor
     recomputes nothing that came before.
@@ -84,12 +84,12 @@ class LandingLoad:
 
     @cached_property
     def staged_users(self) -> DataFrame:
-        return latest_by_key(checks.kept(self.checked_users), "user_id", USER_ATTRS)
+        return self._keep(latest_by_key(checks.kept(self.checked_users), "user_id", USER_ATTRS))
 
     @cached_property
     def staged_products(self) -> DataFrame:
         latest = latest_by_key(checks.kept(self.checked_products), "product_id", PRODUCT_ATTRS)
-        return latest.withColumn("price", to_money(F.col("price")))
+        return self._keep(latest.withColumn("price", to_money(F.col("price"))))
 
     @cached_property
     def dim_users(self) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks, quality, reports, staging
-from starmart.operators.dimensions import changes_per_landing, product_dimension, user_dimension
+from starmart.operators.dimensions import changes_per_landing
 from starmart.functions import to_money
 from starmart.plans.star import Star, build_star
 from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, sales_view, scratch_folder
 from starmart import schemas
 from starmart.sources import api, exports, roster
-from starmart.sources.feeds import Feeds, read_carts, read_feeds, table_path
+from starmart.sources.feeds import Feeds, read_feeds, table_path
 from starmart.streaming.loader import DailyRevenue, StreamLoader, land_in_order
 
 # Landing used by the single-landing staging jobs, and the snapshot landing of the as-of jobs.

@@ -1,9 +1,10 @@
-"""User and product dimensions: type-1 upserts on the natural key with stable surrogate keys.
+"""User and product dimensions: last attributes per natural key, sale prices and change counts.
 
 Within and across landings the last kept row by ``(batch_seq, ord)`` sets the
-attributes, nulls included, while a key is given once, in order of the id's
-first kept row. Both follow from one aggregation per id, so the final dimension,
-or the dimension as of any landing, is one pass over the kept rows.
+attributes, nulls included, while the id's first kept row fixes the order in
+which its surrogate key is given (``starmart.operators.keys``). Both follow
+from one aggregation per id, so the final dimension, or the dimension as of any
+landing, is one pass over the kept rows.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import to_money
-from starmart.operators.keys import number_in_order
 
 USER_ATTRS = ("email", "username", "city")
 PRODUCT_ATTRS = ("title", "category", "price")
@@ -39,24 +38,6 @@ def latest_by_key(kept_rows: DataFrame, key: str, attrs: Sequence[str]) -> DataF
     )
 
 
-def user_dimension(kept_users: DataFrame, start: int = 0) -> DataFrame:
-    """``user_key, user_id, email, username, city`` plus ``first_batch``, ``first_ord``."""
-    latest = latest_by_key(kept_users, "user_id", USER_ATTRS)
-    return number_in_order(latest, "first_batch", "first_ord", out="user_key", start=start).select(
-        "user_key", "user_id", *USER_ATTRS, "first_batch", "first_ord"
-    )
-
-
-def product_dimension(kept_products: DataFrame, start: int = 0) -> DataFrame:
-    """``product_key, product_id, title, category, price`` (cents) plus ``first_batch``, ``first_ord``."""
-    latest = latest_by_key(kept_products, "product_id", PRODUCT_ATTRS).withColumn(
-        "price", to_money(F.col("price"))
-    )
-    return number_in_order(latest, "first_batch", "first_ord", out="product_key", start=start).select(
-        "product_key", "product_id", *PRODUCT_ATTRS, "first_batch", "first_ord"
-    )
-
-
 def price_list(kept_products: DataFrame) -> DataFrame:
     """Per landing and product: the unrounded price of its first kept row, and its number of kept rows."""
     return (

@@ -211,6 +211,10 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_category_month(_sales(spark, folder))
 
 
+def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_weekday(_sales(spark, folder))
+
+
 def revenue_by_city_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_city_category(_sales(spark, folder))
 

@@ -236,3 +236,9 @@ def late_sales(sales: DataFrame, year: int = 2024) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("total_price"))), F.lit(0)).cast(SUM_MONEY).alias("late_revenue"),
         F.min("full_date").alias("oldest_date"),
     )
+
+
+def revenue_by_weekday(sales: DataFrame) -> DataFrame:
+    """Revenue, units and lines per ISO day of the week (1 = Monday), the dashboard's weekly pattern."""
+    weekday = ((F.dayofweek("full_date") + 5) % 7 + 1).alias("weekday")
+    return sales.groupBy(weekday).agg(revenue(), units(), line_count())

@@ -350,3 +350,7 @@ SELECT user_key, user_id, email, username, city FROM dim_users"""
 
 DIM_PRODUCTS_AS_OF_LANDING = STAR_CTES.replace("FROM raw_products)", "FROM raw_products WHERE batch_seq <= 6)") + """
 SELECT product_key, product_id, title, category, price FROM dim_products"""
+
+REVENUE_BY_WEEKDAY = STAR_CTES + f"""
+SELECT CAST(isodow(full_date) AS INTEGER) AS weekday, {REVENUE} AS revenue, {UNITS} AS units, {LINES} AS line_count
+FROM sales GROUP BY isodow(full_date)"""

@@ -33,6 +33,7 @@ CHECKED = {
     "slice_sales": star_sql.SLICE_SALES,
     "revenue_by_category_month": star_sql.REVENUE_BY_CATEGORY_MONTH,
     "revenue_by_city_category": star_sql.REVENUE_BY_CITY_CATEGORY,
+    "revenue_by_weekday": star_sql.REVENUE_BY_WEEKDAY,
     "top_products_per_category": star_sql.TOP_PRODUCTS_PER_CATEGORY,
     "top_customers_per_city": star_sql.TOP_CUSTOMERS_PER_CITY,
     "revenue_by_landing": star_sql.REVENUE_BY_LANDING,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks, quality, reports, staging
-from starmart.operators.dimensions import changes_per_landing
+from starmart.operators.dimensions import PRODUCT_ATTRS, USER_ATTRS, changes_per_landing, snapshot_history
 from starmart.functions import to_money
 from starmart.plans.star import Star, build_star
 from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, sales_view, scratch_folder
@@ -33,8 +33,23 @@ def star_of(spark: SparkSession, folder: str) -> Star:
 
 # Checks and set-aside rows.
 def landing_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rule each raw row breaks, landing by landing."""
-    return star_of(spark, folder).violations
+    """Every rule each raw row breaks, written as a quarantine table per landing and read back.
+
+    Beside the violations, the offending raw rows of each feed are kept with
+    their sorted rules, partitioned by landing, for review and repair.
+    """
+    feeds = read_feeds(spark, folder)
+    out = scratch_folder(spark, "quarantine")
+    build_star(feeds).violations.write.partitionBy("batch_seq").parquet(f"{out}/violations")
+    stored = spark.read.schema(schemas.VIOLATIONS).parquet(f"{out}/violations")
+    for name, raw in (("raw_users", feeds.users), ("raw_products", feeds.products), ("raw_carts", feeds.carts)):
+        rules = (
+            stored.where(F.col("table_name") == name)
+            .groupBy("ord")
+            .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+        )
+        raw.join(rules, "ord").write.partitionBy("batch_seq").parquet(f"{out}/set_aside_{name}")
+    return stored.select("table_name", "ord", "batch_seq", "rule")
 
 
 def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +64,36 @@ def set_aside_carts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Dimensions and facts.
+def dimension_snapshots(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Write a full snapshot of a dimension per landing and return them, partitioned by ``snapshot``."""
+    feeds = read_feeds(spark, folder)
+    star = build_star(feeds)
+    if table == "dim_users":
+        kept, keys, key, attrs = star.kept_users, star.dim_users.select("user_key", "user_id"), "user_id", USER_ATTRS
+    else:
+        kept = star.kept_products.withColumn("price", to_money(F.col("price")))
+        keys, key, attrs = star.dim_products.select("product_key", "product_id"), "product_id", PRODUCT_ATTRS
+    out = f"{scratch_folder(spark, table)}/{table}"
+    history = snapshot_history(kept, keys, key, attrs, landing_ids(feeds)[-1])
+    history.write.partitionBy("snapshot").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _as_of(spark: SparkSession, folder: str, table: str, k: int | None) -> DataFrame:
+    snapshots = dimension_snapshots(spark, folder, table)
+    if k is None:
+        k = snapshots.agg(F.max("snapshot")).first()[0]
+    return snapshots.where(F.col("snapshot") == k).select(*schemas.STAR_TABLES[table].fieldNames())
+
+
 def build_dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The user dimension after all landings."""
-    return star_of(spark, folder).dim_users
+    """The user dimension after all landings, read from its snapshot of the last landing."""
+    return _as_of(spark, folder, "dim_users", None)
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension after all landings."""
-    return star_of(spark, folder).dim_products
+    """The product dimension after all landings, read from its snapshot of the last landing."""
+    return _as_of(spark, folder, "dim_products", None)
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,15 +102,13 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_users_as_of_landing(spark: SparkSession, folder: str, k: int = AS_OF_LANDING) -> DataFrame:
-    """The user dimension as it stood after landing k."""
-    star = build_star(read_feeds(spark, folder).up_to(k))
-    return star.dim_users
+    """The user dimension as it stood after landing k, read from the kept snapshots."""
+    return _as_of(spark, folder, "dim_users", k)
 
 
 def dim_products_as_of_landing(spark: SparkSession, folder: str, k: int = AS_OF_LANDING) -> DataFrame:
-    """The product dimension as it stood after landing k."""
-    star = build_star(read_feeds(spark, folder).up_to(k))
-    return star.dim_products
+    """The product dimension as it stood after landing k, read from the kept snapshots."""
+    return _as_of(spark, folder, "dim_products", k)
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,3 +82,28 @@ def changes_per_landing(
         F.coalesce(new_name, F.lit(0).cast("long")).alias(new_name),
         F.coalesce(changed_name, F.lit(0).cast("long")).alias(changed_name),
     )
+
+
+def snapshot_history(
+    kept_rows: DataFrame, keys: DataFrame, key: str, attrs: Sequence[str], last_landing: int
+) -> DataFrame:
+    """The dimension as it stood after every landing, one job: rows tagged ``snapshot``.
+
+    Each id's last row of each landing holds from that landing until the id's
+    next landing with rows (a window over at most one row per landing and id),
+    so it is repeated once per landing it stays current; ``keys`` gives each
+    id's surrogate key, which never changes.
+    """
+    per_landing = (
+        kept_rows.where(F.col(key).isNotNull())
+        .groupBy(key, "batch_seq")
+        .agg(F.max_by(F.struct(*attrs), "ord").alias("_row"))
+    )
+    nxt = F.lead("batch_seq").over(Window.partitionBy(key).orderBy("batch_seq"))
+    until = F.coalesce(nxt - 1, F.lit(last_landing))
+    return (
+        per_landing.withColumn("_until", until)
+        .withColumn("snapshot", F.explode(F.sequence(F.col("batch_seq"), F.col("_until"))))
+        .join(keys, key)
+        .select("snapshot", *keys.columns, *[F.col(f"_row.{a}").alias(a) for a in attrs])
+    )

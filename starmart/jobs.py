@@ -250,6 +250,10 @@ def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_weekday(_sales(spark, folder))
 
 
+def average_line_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.line_value_by_category(_sales(spark, folder))
+
+
 def revenue_by_city_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_city_category(_sales(spark, folder))
 
@@ -571,6 +575,12 @@ def stream_landing_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_set_aside_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The users feed streamed; the user rows each landing set aside, with their rules, for repair."""
+    warehouse, _ = _stream(spark, folder, "stream_set_aside_users", ("raw_users",), others_empty=True)
+    return warehouse.set_aside("raw_users")
+
+
 # Deliveries to reporting tools.
 JDBC_URL = "jdbc:derby:memory:{name};create=true"
 JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -242,3 +242,22 @@ def revenue_by_weekday(sales: DataFrame) -> DataFrame:
     """Revenue, units and lines per ISO day of the week (1 = Monday), the dashboard's weekly pattern."""
     weekday = ((F.dayofweek("full_date") + 5) % 7 + 1).alias("weekday")
     return sales.groupBy(weekday).agg(revenue(), units(), line_count())
+
+
+def line_value_by_category(sales: DataFrame) -> DataFrame:
+    """Per category: sales lines, revenue, and the mean, least, greatest and spread of a line's value.
+
+    The mean is the exact decimal revenue over the line count, divided once as
+    doubles; the spread is the sample standard deviation (null for one line).
+    """
+    per_category = sales.groupBy("category").agg(
+        line_count(),
+        revenue(),
+        F.min("total_price").alias("min_line_value"),
+        F.max("total_price").alias("max_line_value"),
+        F.stddev_samp("total_price").alias("stddev_line_value"),
+    )
+    mean = _ratio(F.col("revenue"), F.col("line_count")).alias("mean_line_value")
+    return per_category.select(
+        "category", "line_count", "revenue", mean, "min_line_value", "max_line_value", "stddev_line_value"
+    )

@@ -354,3 +354,15 @@ SELECT product_key, product_id, title, category, price FROM dim_products"""
 REVENUE_BY_WEEKDAY = STAR_CTES + f"""
 SELECT CAST(isodow(full_date) AS INTEGER) AS weekday, {REVENUE} AS revenue, {UNITS} AS units, {LINES} AS line_count
 FROM sales GROUP BY isodow(full_date)"""
+
+AVERAGE_LINE_VALUE_BY_CATEGORY = STAR_CTES + f"""
+SELECT category, {LINES} AS line_count, {REVENUE} AS revenue,
+       CAST(sum(total_price) AS DOUBLE) / count(*) AS mean_line_value,
+       min(total_price) AS min_line_value, max(total_price) AS max_line_value,
+       stddev_samp(total_price) AS stddev_line_value
+FROM sales GROUP BY category"""
+
+SET_ASIDE_USERS = STAR_CTES + """
+SELECT u.*, v.rules
+FROM raw_users u JOIN (SELECT ord, list_sort(list(DISTINCT rule)) AS rules FROM violations
+                       WHERE table_name = 'raw_users' GROUP BY ord) v USING (ord)"""

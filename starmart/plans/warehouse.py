@@ -33,6 +33,7 @@ DIMENSIONS = ("dim_users", "dim_products", "dim_date")
 STAR = (*DIMENSIONS, "fact_sales")
 LANDINGS = "landings"
 FEEDS = {"raw_users": "users", "raw_products": "products", "raw_carts": "carts"}
+RAW_SCHEMAS = {"raw_users": schemas.RAW_USERS, "raw_products": schemas.RAW_PRODUCTS, "raw_carts": schemas.RAW_CARTS}
 LANDING_LOG = schemas.StructType(
     [
         schemas.StructField("fact_rows", schemas.LongType()),
@@ -113,6 +114,17 @@ class Warehouse:
         # The complete-landing list has one row per landing: a bounded broadcast.
         return facts.join(F.broadcast(done), "batch_id", "left_semi").select(*schemas.FACT_SALES.fieldNames())
 
+    def set_aside(self, feed: str) -> DataFrame:
+        """The raw rows of ``feed`` set aside by complete landings, each with its sorted ``rules``."""
+        raw = RAW_SCHEMAS[feed]
+        schema = schemas.StructType(
+            [*raw.fields, schemas.StructField("rules", schemas.ArrayType(schemas.StringType()))]
+        ).add("batch_id", schemas.IntegerType())
+        rows = self.spark.read.schema(schema).parquet(self.path(f"set_aside_{feed}"))
+        done = self.landings().select("batch_id")
+        # The complete-landing list has one row per landing: a bounded broadcast.
+        return rows.join(F.broadcast(done), "batch_id", "left_semi").select(*raw.fieldNames(), "rules")
+
     def prior(self, batch: int) -> Prior:
         """The star after landing ``batch`` with its largest keys, read from the landing's log row."""
         top = self.landings().where(F.col("batch_id") == batch).first()

@@ -34,6 +34,7 @@ CHECKED = {
     "revenue_by_category_month": star_sql.REVENUE_BY_CATEGORY_MONTH,
     "revenue_by_city_category": star_sql.REVENUE_BY_CITY_CATEGORY,
     "revenue_by_weekday": star_sql.REVENUE_BY_WEEKDAY,
+    "average_line_value_by_category": star_sql.AVERAGE_LINE_VALUE_BY_CATEGORY,
     "top_products_per_category": star_sql.TOP_PRODUCTS_PER_CATEGORY,
     "top_customers_per_city": star_sql.TOP_CUSTOMERS_PER_CITY,
     "revenue_by_landing": star_sql.REVENUE_BY_LANDING,

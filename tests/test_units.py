@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the building blocks: keys, money, dates, CSV, fetch, roster fallback."""
+"""Small hand-built inputs for the building blocks: keys, money, dates, CSV, fetch, roster fallback, reports."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ import datetime as dt
 import decimal
 import json
 import os
+import statistics
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key, full_date, line_total, to_money
 from starmart.operators.keys import number_in_order
+from starmart.operators.reports import line_value_by_category
 from starmart.sources import api, exports, roster
 
 
@@ -109,3 +111,26 @@ def test_roster_fallback_replaces_the_whole_envelope(spark):
         "null is currently in space flying on the B! Hello! :)",
         "x is currently in space flying on the A! Hello! :)",
     ]
+
+
+def test_line_value_spread_equals_a_brute_force_per_category(spark):
+    values = {
+        "toys": ["10.00", "10.00", "-2.50", "0.00", "99999999.99"],
+        "Toys": ["3.33"],
+        None: ["1.10", "2.20"],
+        " toys": ["7.77", "7.77", "7.77"],
+    }
+    rows = [(c, decimal.Decimal(v)) for c, vs in values.items() for v in vs]
+    sales = spark.createDataFrame(rows, "category string, total_price decimal(10,2)").repartition(3)
+    got = {r.category: r for r in line_value_by_category(sales).collect()}
+    assert set(got) == set(values)
+    for category, vs in values.items():
+        xs = [decimal.Decimal(v) for v in vs]
+        r = got[category]
+        assert (r.line_count, r.revenue, r.min_line_value, r.max_line_value) == (len(xs), sum(xs), min(xs), max(xs))
+        assert abs(r.mean_line_value - float(sum(xs)) / len(xs)) <= 1e-9 * max(1.0, abs(r.mean_line_value))
+        if len(xs) == 1:
+            assert r.stddev_line_value is None
+        else:
+            want = statistics.stdev(float(x) for x in xs)
+            assert abs(r.stddev_line_value - want) <= 1e-9 * max(1.0, want)

@@ -59,3 +59,10 @@ def test_csv_and_jdbc_deliveries_read_back_unchanged(spark, folder):
         rows = report.collect()
         assert sorted(r.table_name for r in rows) == ["dim_date", "dim_products", "dim_users", "fact_sales"]
         assert all(r.same for r in rows), rows
+
+
+def test_set_aside_user_stream_keeps_every_bad_row_with_its_rules(spark):
+    odd = data_dir("odd")
+    got = rows_of_spark(jobs.stream_set_aside_users(spark, odd))
+    want = rows_of_duck(duck(odd), star_sql.SET_ASIDE_USERS)
+    assert got and got == want, diff(got, want)

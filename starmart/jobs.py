@@ -15,7 +15,8 @@ from starmart.operators import checks, quality, reports, staging
 from starmart.operators.dimensions import PRODUCT_ATTRS, USER_ATTRS, changes_per_landing, snapshot_history
 from starmart.functions import to_money
 from starmart.plans.star import Star, build_star
-from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, sales_view, scratch_folder
+from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, sales_view
+from starmart.storage import scratch_folder
 from starmart import schemas
 from starmart.sources import api, exports, roster
 from starmart.sources.feeds import Feeds, read_feeds, table_path

@@ -18,7 +18,6 @@ and never a path that it reads. Replaying a complete landing does nothing.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -46,21 +45,6 @@ LANDING_LOG = schemas.StructType(
 LANDING_ROW = schemas.StructType([*LANDING_LOG.fields, schemas.StructField("batch_id", schemas.IntegerType())])
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's output under the session's checkpoint folder.
-
-    The cluster names a shared folder in ``spark.checkpoint.dir``; a session
-    without one (a local test) gets a temporary folder set as its checkpoint folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="starmart-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/starmart/{name}-{uuid.uuid4().hex}"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

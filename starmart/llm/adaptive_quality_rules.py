@@ -25,10 +25,10 @@ SKETCH_SIZE = 400
 
 #: Measures by name: how it is computed, and the slack beyond the fence, which counts where a group hardly varies.
 MEASURES = {
-    "symbols_per_word": (F.try_divide(F.col("n_symbols"), F.col("n_words")), 0.05),
-    "word_length": (F.try_divide(F.col("word_chars"), F.col("n_words")), 1.0),
-    "repeated_words": (F.try_divide(F.col("n_repeat_words"), F.col("n_words")), 0.10),
-    "repeated_lines": (F.try_divide(F.col("n_dup_lines"), F.col("n_lines")), 0.10),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", 0.05),
+    "word_length": ("try_divide(word_chars, n_words)", 1.0),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.30),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.35),
 }
 
 
@@ -88,7 +88,7 @@ def _fences(sketch: Column, slack: float) -> Column:
 def group_limits(measured: DataFrame) -> DataFrame:
     """Fences of every measure per (lang, source), from texts that pass the basic rules."""
     passing = measured.where("not base_failed")
-    sketches = [F.kll_sketch_agg_double(value, F.lit(SKETCH_SIZE)).alias(name) for name, (value, _) in MEASURES.items()]
+    sketches = [F.kll_sketch_agg_double(F.expr(value), F.lit(SKETCH_SIZE)).alias(name) for name, (value, _) in MEASURES.items()]
     own = stored(passing.groupBy("lang", "source").agg(F.count("*").alias("texts"), *sketches), "sketches")
     merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
     lang = own.groupBy("lang").agg(F.sum("texts").alias("texts"), *merged)
@@ -115,7 +115,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     measured = stored(measure_texts(docs, "doc_id", "lang", "source").withColumn("base_failed", failed), "measures")
     limits = group_limits(measured).withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
     same = measured["lang"].eqNullSafe(limits["group_lang"]) & measured["source"].eqNullSafe(limits["group_source"])
-    within = [value.between(F.col(name)["low"], F.col(name)["high"]) for name, (value, _) in MEASURES.items()]
+    within = [F.expr(value).between(F.col(name)["low"], F.col(name)["high"]) for name, (value, _) in MEASURES.items()]
     kept = ~F.col("base_failed")
     for rule in within:
         kept = kept & F.coalesce(rule, F.lit(True))

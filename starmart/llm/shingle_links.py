@@ -1,9 +1,12 @@
 """Texts that share 90 % of their shingles, joined exactly and grouped by reachable links.
 
-A text's set holds its distinct three-word sequences. Sets are put in one order
-and indexed by their first members only: two sets that link share one of them.
+A text's set holds its distinct three-word sequences, in the order of their
+hashes. That order is cut into more blocks than two linked sets can have
+differences, so linked sets have a block in common that is equal throughout. The
+index lists sets by position and content of their blocks: whoever differs there
+is skipped, also texts that only share a passage.
 
-Two ideas keep the join from comparing all pairs of a large group of copies:
+Two more ideas keep the join from comparing all pairs of a large group of copies:
 
 - *Answers from a similar set.* In each index list every set is compared with one
   leader, the set with the most company. Ordering a set's members anew, those
@@ -20,7 +23,8 @@ or already in one component.
 
 Texts under three words have their whole sequence as the only shingle. Null
 texts and texts without words have an empty set and link with nothing. Repeated
-rows link with each other; a null id never names a component of other rows.
+rows link with each other. A row with a null id joins equal texts only, and a null
+id never names a component of other rows.
 """
 
 from __future__ import annotations
@@ -39,10 +43,42 @@ from starmart.storage import stored
 SHINGLE_WORDS = 3
 #: Sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 90
-LEVELS = 6
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+LEVELS = 3
+
+
+def _bounds(largest: int) -> np.ndarray:
+    """Upper sizes of the classes in which sets are compared, each 1.4 times the one before."""
+    bounds = [10]
+    while bounds[-1] < largest:
+        bounds.append(bounds[-1] * 7 // 5)
+    return np.array(bounds)
+
+
+def _blocks(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Names of the set's blocks, in the class of its size and those of larger sets that it can link with.
+
+    Sets of a class differ in at most ``most`` members, so of ``most + 2`` blocks two are equal. Empty
+    blocks tell little and are named only if the set has two or more, as then both equal ones may be empty.
+    """
+    n = len(members)
+    u = members.view(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(u), dtype=np.uint64)])
+    names = []
+    for bound in bounds[np.searchsorted(bounds, n) : np.searchsorted(bounds, n * 100 // PERCENT) + 1]:
+        most = int(2 * bound * (100 - PERCENT) // (100 + PERCENT))
+        if most:  # otherwise only equal sets link
+            edges = np.linspace(-(2.0**63), 2.0**63, most + 3)[1:-1]
+            cuts = np.concatenate([[0], np.searchsorted(members, edges.astype(np.int64)), [n]])
+            content = sums[cuts[1:]] - sums[cuts[:-1]]
+            place = mixed(np.arange(most + 2, dtype=np.uint64) + np.uint64(int(bound) << 24))
+            filled = np.diff(cuts) > 0
+            keep = filled if (~filled).sum() < 2 else slice(None)
+            names.append(mixed(content + place)[keep])
+    return np.concatenate(names) if names else np.zeros(0, np.uint64)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    """Id, size and name of each text's set, with the names of its blocks or its ``whole`` members."""
     for batch in batches:
         words, ends = word_hashes(batch["text"])
         windows = window_hashes(words, SHINGLE_WORDS).view(np.int64)
@@ -55,13 +91,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             u = members.view(np.uint64)
             sums = [mixed(u).sum(dtype=np.uint64), mixed(u ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)]
             names.append(np.array(sums, np.uint64).tobytes())
-        columns = [
-            batch["doc_id"].cast(pa.int64()),
-            pa.array([len(x) for x in sets], pa.int64()),
-            pa.array(names, pa.binary()),
-            long_lists([x.view(np.uint64) for x in sets]),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "name", "members"])
+        bounds = _bounds(2 * max((len(x) for x in sets), default=0))
+        lists = [x.view(np.uint64) if whole else _blocks(x, bounds) for x in sets]
+        columns = [batch["doc_id"].cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.binary())]
+        yield pa.RecordBatch.from_arrays([*columns, long_lists(lists)], ["doc_id", "n", "name", "members"])
+
+
+def _text_sets(docs: DataFrame, whole: bool) -> DataFrame:
+    schema = "doc_id long, n long, name binary, members array<long>"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, whole), schema)
 
 
 def _first(members: Column, n: Column) -> Column:
@@ -141,11 +179,11 @@ def _pairs_left(lists: DataFrame) -> DataFrame:
     return a.join(b, fits).select("a.name", F.col("b.name").alias("leader")).distinct()
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
-    """(name, component) of the ``sets`` (name, n, first) and their members that link with another set."""
-    lists = sets.select(F.lit(b"").alias("of"), F.explode("first").alias("member"), "name")
-    shared = lists.groupBy("member").agg(F.count("*").alias("c")).where("c > 1").select("member")
-    lists = stored(lists.join(shared, "member", "left_semi"), "lists")
+def link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """(name, component) of the sets that link with another, among those that ``lists`` (of, member, name) bring together.
+
+    ``sets`` has the name, size and members of every set in the lists.
+    """
     links = None
     for level in range(LEVELS + 1):
         pairs = _with_leaders(lists) if level < LEVELS else _pairs_left(lists)
@@ -163,19 +201,21 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
 def group_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text)."""
-    schema = "doc_id long, n long, name binary, members array<long>"
-    rows = stored(docs.select("doc_id", "text").mapInArrow(_sets, schema), "sets")
-    ids = rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    rows = stored(_text_sets(docs, whole=False), "sets")
+    ids = rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("members").alias("blocks"))
     ids = stored(ids, "ids")
-    one_each = rows.where("n > 0").join(ids, (rows["name"] == ids["name"]) & (rows["doc_id"] == ids["id"]), "left_semi")
-    sets = one_each.select("name", "n", "members", _first(F.col("members"), F.col("n")).alias("first"))
-    found = link_sets(sets)
-
-    named = ids.join(found, "name", "left").withColumn("component", F.coalesce("component", "name"))
-    least = named.join(found.select("component").distinct(), "component", "left_semi")
-    least = least.groupBy("component").agg(F.min("id").alias("least"))
-    named = stored(named.join(least, "component", "left").select("name", F.coalesce("least", "id").alias("component_id")), "named")
-    return rows.join(named, "name", "left").select(
+    lists = ids.select(F.lit(b"").alias("of"), F.explode("blocks").alias("member"), "name")
+    shared = lists.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
+    lists = stored(lists.join(shared, "member", "left_semi"), "lists")
+    near = stored(ids.select("name", "id").join(lists, "name", "left_semi"), "near")
+    sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), whole=True)
+    sets = stored(sets.join(near, "name", "left_semi").dropDuplicates(["name"]), "members")
+    found = link_sets(lists, sets)
+
+    named = ids.select("name", "id").join(found, "name", "left")
+    least = named.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
+    named = named.join(least, "component", "left").select("name", F.coalesce("least", "id").alias("component_id"))
+    return rows.join(stored(named, "named"), "name", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -9,12 +9,13 @@ is skipped, also texts that only share a passage.
 Two more ideas keep the join from comparing all pairs of a large group of copies:
 
 - *Answers from a similar set.* In each index list every set is compared with one
-  leader, the set with the most company. Ordering a set's members anew, those
-  that the leader lacks first, leaves the sets of a family only their own edits
-  in the index, so the next lists are short, whatever the family's size.
-- *Block skipping.* A list's sets fall in blocks of equal size and position.
-  Size and position bound the overlap, so most pairs of blocks are skipped whole,
-  as are blocks whose sets are already known to be in one component.
+  leader, the set with the most company. What two sets have in common follows
+  from how they differ from their leader: sets that link, but not both with the
+  leader, share a good part of those differences. So the next index holds only a
+  set's differences, those first that hardly any other set has.
+- *Block skipping.* A list's sets fall in blocks of equal distance from the leader
+  and equal position. Both bound the overlap, so most pairs of blocks are skipped
+  whole, as are blocks whose sets are already known to be in one component.
 
 This repeats until no list has a pair left that could link two components; after
 ``LEVELS`` rounds the pairs left over are compared one by one. Equal sets are one
@@ -33,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import read_table
@@ -102,16 +103,6 @@ def _text_sets(docs: DataFrame, whole: bool) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, whole), schema)
 
 
-def _first(members: Column, n: Column) -> Column:
-    """The members by which a set of ``n`` is indexed: a linked set has at least one of them."""
-    return F.slice(members, F.lit(1), (n - F.ceil(n * PERCENT / 100) + 1).cast("int"))
-
-
-def _largest_partner(n: Column, position: Column) -> Column:
-    """Size of the largest set that can link with a set of ``n`` if the members before ``position`` are not shared."""
-    return F.floor((n - position) * (100 + PERCENT) / PERCENT) - n
-
-
 def _with_leaders(lists: DataFrame) -> DataFrame:
     """(name, leader): every set of ``lists`` (of, member, name) with the leader of each of its lists."""
     key = ["of", "member"]
@@ -122,19 +113,44 @@ def _with_leaders(lists: DataFrame) -> DataFrame:
     return lists.join(leaders, key).where("name != leader").select("name", "leader").distinct()
 
 
+def _surroundings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(leader, around): the members of a few of the sets that are compared with a leader of three or more."""
+    some = [F.min_by("name", F.xxhash64("name", F.lit(i))) for i in range(4)]
+    few = pairs.groupBy("leader").agg(F.array_distinct(F.array(*some)).alias("few"), F.count("*").alias("sets")).where("sets > 2")
+    members = few.select("leader", F.explode("few").alias("name")).join(sets.select("name", "members"), "name")
+    return members.groupBy("leader").agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("around"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Whether each (name, leader) links, and the set's first members in the order that the leader gives."""
+    """Whether each (name, leader) links, their ``distance``, and the first members in which they differ.
+
+    Members that few other sets differ in come first; the order matters for speed alone.
+    """
+    pairs = stored(pairs, "pairs")
     mine = sets.select("name", "n", "members")
     theirs = sets.select(F.col("name").alias("leader"), F.col("n").alias("m"), F.col("members").alias("theirs"))
-    both = pairs.join(mine, "name").join(theirs, "leader")
-    parts = both.select(
+    theirs = theirs.join(_surroundings(pairs, sets), "leader", "left")
+    parts = pairs.join(mine, "name").join(theirs, "leader").select(
         "name", "leader", "n", "m",
         F.array_except("members", "theirs").alias("own"),
-        F.array_intersect("members", "theirs").alias("shared"),
+        F.array_except("theirs", "members").alias("lacking"),
+        F.coalesce("around", F.array().cast("array<long>")).alias("around"),
     )
-    common = F.size("shared")
+    common = F.col("n") - F.size("own")
     linked = 100 * common >= PERCENT * (F.col("n") + F.col("m") - common)
-    return parts.select("name", "leader", "n", linked.alias("linked"), _first(F.concat("own", "shared"), F.col("n")).alias("first"))
+    # A set that links with this one differs from it in no more members than ``others``.
+    others = F.floor(F.col("n") * (100 - PERCENT) / PERCENT).cast("int")
+    in_order = F.concat(
+        F.array_except("own", "around"),
+        F.array_intersect("lacking", "around"),
+        F.array_intersect("own", "around"),
+        F.array_except("lacking", "around"),
+    )
+    return parts.select(
+        "name", "leader", "n", linked.alias("linked"),
+        (F.size("own") + F.size("lacking")).alias("distance"),
+        F.slice(in_order, F.lit(1), others + 1).alias("first"),
+    )
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -155,27 +171,36 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _open_lists(compared: DataFrame, found: DataFrame) -> DataFrame:
-    """The lists below each leader with the sets that may still link two components."""
+    """The lists below each leader with the sets that may still link two components.
+
+    Two sets at distances d and e from their leader link if they share at least
+    ``(d + e - c * (n + m)) / 2`` of their differences, n and m being their sizes and c
+    the most that linked sets differ in per member. If the first one shared is at
+    position p of a set's differences, they share ``d - p`` at most. Hence ``need``
+    of either set may not exceed ``reach`` of the other; both are whole numbers.
+    """
     key = ["of", "member"]
-    rows = compared.select(F.col("leader").alias("of"), F.posexplode("first").alias("position", "member"), "name", "n")
-    rows = rows.withColumn("most", _largest_partner(F.col("n"), F.col("position"))).join(found, "name", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "name"))
+    rows = compared.select(F.col("leader").alias("of"), F.posexplode("first").alias("position", "member"), "name", "n", "distance")
+    need = (100 + PERCENT) * F.col("distance") - (100 - PERCENT) * F.col("n")
+    reach = 2 * (100 + PERCENT) * (F.col("distance") - F.col("position")) - F.col("need")
+    rows = rows.withColumn("need", need).withColumn("reach", reach).drop("position", "n", "distance")
+    rows = rows.join(found, "name", "left").withColumn("component", F.coalesce("component", "name"))
     span = [F.min("component").alias("low"), F.max("component").alias("high")]
     mixed_lists = rows.groupBy(key).agg(*span).where("low != high").select(key)
     rows = stored(rows.join(mixed_lists, key, "left_semi"), "lists")
 
-    blocks = rows.groupBy(*key, "n", "most").agg(*span)
+    blocks = rows.groupBy(*key, "need", "reach").agg(*span)
     a, b = blocks.alias("a"), blocks.alias("b")
-    fits = F.expr("a.of = b.of and a.member = b.member and a.n <= b.most and b.n <= a.most")
+    fits = F.expr("a.of = b.of and a.member = b.member and a.need <= b.reach and b.need <= a.reach")
     apart = F.expr("a.low != b.low or a.high != b.high or a.low != a.high")
     open_blocks = a.join(b, fits & apart, "left_semi")
-    return stored(rows.join(open_blocks, [*key, "n", "most"], "left_semi"), "open")
+    return stored(rows.join(open_blocks, [*key, "need", "reach"], "left_semi"), "open")
 
 
 def _pairs_left(lists: DataFrame) -> DataFrame:
     """Every pair of sets that may link two components."""
     a, b = lists.alias("a"), lists.alias("b")
-    fits = F.expr("a.of = b.of and a.member = b.member and a.n <= b.most and b.n <= a.most and a.component < b.component")
+    fits = F.expr("a.of = b.of and a.member = b.member and a.need <= b.reach and b.need <= a.reach and a.component < b.component")
     return a.join(b, fits).select("a.name", F.col("b.name").alias("leader")).distinct()
 
 

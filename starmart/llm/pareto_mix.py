@@ -5,8 +5,8 @@ its source's target over its source's size: the whole part is given to every
 document, and the rest is the inclusion probability ``p`` of one more copy.
 Documents are ranked by random odds over inclusion odds,
 ``(u / (1 - u)) / (p / (1 - p))``, and the first ones are taken until the
-source's words are met; one last document, the one whose size comes nearest to
-the words still missing, closes the gap.
+source's words are met. Where a long document comes next, shorter ones of the rest
+close the gap: twice the longest that fits, then the one nearest to what is missing.
 
 Random numbers are hashes of the document, so a rerun gives the same mix. Null
 and empty texts have no words and take none; a null source is a source like any
@@ -52,6 +52,23 @@ def pareto_rank(uniform: Column, inclusion: Column) -> Column:
     return random / (random + included)
 
 
+def _one_more(ranked: DataFrame, nearest: bool) -> DataFrame:
+    """``ranked`` with one more document drawn in each group: the longest that fits, or the ``nearest`` to the missing words."""
+    drawn = F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))
+    missing = ranked.groupBy("group").agg((F.max("open") - drawn).alias("missing"))
+    off = F.abs(F.col("size") - F.col("missing"))
+    chosen = (
+        ranked.where("not drawn and size > 0")
+        .join(missing, "group")
+        .where(off < F.col("missing") if nearest else F.col("size") <= F.col("missing"))
+        .groupBy("group")
+        .agg(F.min(F.struct(off.alias("off"), "part", "within")).alias("last"))
+        .select("group", "last.part", "last.within", F.lit(True).alias("closes"))
+    )
+    more = ranked.join(chosen, ["group", "part", "within"], "left")
+    return more.withColumn("drawn", F.col("drawn") | F.coalesce("closes", F.lit(False))).drop("closes")
+
+
 def mix_sources(docs: DataFrame, share: float = 1.0, seed: int = 1, parts: int = 4096) -> DataFrame:
     """Per document of ``docs`` (doc_id, source, text): its words, its source's size and target, and its ``copies``.
 
@@ -87,21 +104,10 @@ def mix_sources(docs: DataFrame, share: float = 1.0, seed: int = 1, parts: int =
     ranked = ranked.join(starts, ["group", "part"])
     ranked = stored(ranked.withColumn("drawn", F.col("start") + F.col("upto") <= F.col("open")), "mix-ranks")
 
-    missing = ranked.groupBy("group").agg(
-        (F.first("open") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))).alias("missing")
-    )
-    off = F.abs(F.col("size") - F.col("missing"))
-    closing = (
-        ranked.where("not drawn and size > 0")
-        .join(missing, "group")
-        .where(off < F.col("missing"))
-        .groupBy("group")
-        .agg(F.min(F.struct(off.alias("off"), "part", "within")).alias("last"))
-        .select("group", "last.part", "last.within", F.lit(True).alias("closes"))
-    )
-    copies = F.col("whole") + (F.col("drawn") | F.coalesce(F.col("closes"), F.lit(False))).cast("int")
-    mixed = ranked.join(closing, ["group", "part", "within"], "left").withColumn("copies", copies.cast("int"))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies")
+    for nearest in (False, False, True):
+        ranked = stored(_one_more(ranked, nearest), "mix-ranks")
+    copies = (F.col("whole") + F.col("drawn").cast("int")).cast("int").alias("copies")
+    return ranked.select("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,8 @@ class Area:
         self.gap |= spaced
 
     def add(self, lines: list[str]) -> None:
+        if not lines:
+            return
         if self.gap and self.lines:
             self.lines.append("")
         self.gap = False
@@ -100,12 +102,14 @@ def visible_text(page: str | None) -> str:
     def close() -> None:
         element = stack.pop()
         area, outer = element.area, stack[-1].area
+        if not element.shown:
+            return
         if element.name in BLOCKS or area is not outer:
             area.end_line(element.name in SPACED)
         if element.name == "table":
             outer.add(_aligned(element.rows))
             outer.gap = True
-        elif area is not outer and element.shown:
+        elif area is not outer:
             if element.name == "li":
                 of = nearest({"ul", "ol"})
                 of = of or stack[-1]
@@ -150,11 +154,11 @@ def visible_text(page: str | None) -> str:
         elif name in BLOCKS:
             close_to({"p"}, {"td", "th", "li", "table", "div"})
         here = stack[-1]
-        if name in BLOCKS or name == "br":
+        shown = here.shown and name != "head" and not HIDDEN.search(token["rest"])
+        if shown and (name in BLOCKS or name == "br"):
             here.area.end_line(name in SPACED)
         if name in VOID:
             continue
-        shown = here.shown and name != "head" and not HIDDEN.search(token["rest"])
         own = name in ("li", "td", "th") and (name == "li" or nearest({"table"}) is not None)
         stack.append(Element(name, Area() if own else here.area, shown))
         if name == "tr" and (table := nearest({"table"})) is not None:

@@ -391,7 +391,7 @@ def replay_landing(spark: SparkSession, folder: str, k: int = RUN_LANDING) -> Da
 
     warehouse.load(feeds, k)
     replay_row = measure("replay").collect()
-    warehouse.load(feeds.landing(k), RELOAD_AS, relabel=True)
+    warehouse.reload(feeds, k, RELOAD_AS)
     reload_row = measure("reload").collect()
     warehouse = refresh(warehouse, feeds)
     refresh_row = measure("refresh").collect()
@@ -571,9 +571,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landing_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The three feeds streamed; every landing's quarantine, written once per landing."""
     warehouse, _ = _stream(spark, folder, "stream_landing_violations", ("raw_users", "raw_products", "raw_carts"))
-    return spark.read.schema(schemas.VIOLATIONS).parquet(warehouse.path("violations")).select(
-        "table_name", "ord", "batch_seq", "rule"
-    )
+    return warehouse.violations()
 
 
 def stream_set_aside_users(spark: SparkSession, folder: str) -> DataFrame:

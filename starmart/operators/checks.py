@@ -128,7 +128,9 @@ def with_buyer_rule(carts: DataFrame, buyers: DataFrame) -> DataFrame:
     kept row) plus any user attributes to carry along. A cart's buyer is known when
     that landing is not after the cart's. Empty or missing line lists never break it.
     """
-    joined = carts.join(buyers, "user_id", "left")
+    # One buyer may own a large share of all carts. Spark splits such a partition only where both
+    # sides come straight from the join's own shuffle, hence the rebalance after the buyers' aggregate.
+    joined = carts.join(buyers.hint("rebalance"), "user_id", "left")
     known = F.coalesce(F.col("first_batch") <= F.col("batch_seq"), F.lit(False))
     has_lines = F.coalesce(F.size("products") >= 1, F.lit(False))
     return joined.withColumn(

@@ -18,7 +18,7 @@ and never a path that it reads. Replaying a complete landing does nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +109,12 @@ class Warehouse:
         # The complete-landing list has one row per landing: a bounded broadcast.
         return rows.join(F.broadcast(done), "batch_id", "left_semi").select(*raw.fieldNames(), "rules")
 
+    def violations(self) -> DataFrame:
+        """Every rule broken by a row of a complete landing."""
+        rows = self.spark.read.schema(schemas.VIOLATIONS).parquet(self.path("violations"))
+        done = self.landings().select(F.col("batch_id").alias("batch_seq"))
+        return rows.join(done, "batch_seq", "left_semi").select("table_name", "ord", "batch_seq", "rule")
+
     def prior(self, batch: int) -> Prior:
         """The star after landing ``batch`` with its largest keys, read from the landing's log row."""
         top = self.landings().where(F.col("batch_id") == batch).first()
@@ -161,20 +167,33 @@ class Warehouse:
         )
         log.write.mode("overwrite").parquet(self.path(LANDINGS, batch))
 
-    def load(self, raw: Feeds, batch: int, relabel: bool = False) -> bool:
-        """Load one landing onto the latest complete one; False when it was already complete.
-
-        With ``relabel`` the rows of ``raw`` load under ``batch`` whatever landing they came from.
-        """
+    def load(self, raw: Feeds, batch: int) -> bool:
+        """Load one landing onto the latest complete one; False when it was already complete."""
         done = self.completed()
         if batch in done:
             return False
         prior = self.prior(done[-1])
-        feeds = raw if relabel else raw.landing(batch)
+        feeds = raw.landing(batch)
         load = LandingLoad(feeds, prior, batch, checkpoint=True)
         self.write_landing(load, feeds)
         return True
 
+    def reload(self, raw: Feeds, landing: int, batch: int) -> bool:
+        """Append the facts of an earlier ``landing`` once more as ``batch``; False when ``batch`` was already complete.
+
+        The landing is checked against what was known when it first came, and the dimensions stay as they are.
+        """
+        done = self.completed()
+        if batch in done:
+            return False
+        latest = self.prior(done[-1])
+        then = replace(self.prior(max(b for b in done if b < landing)), max_sales_key=latest.max_sales_key)
+        load = LandingLoad(raw.landing(landing), then, batch, checkpoint=True)
+        for name in DIMENSIONS:
+            getattr(latest, name).write.mode("overwrite").parquet(self.path(name, batch))
+        self.append_facts(load.facts(latest.dim_users, latest.dim_products), batch, latest)
+        return True
+
     def load_strict(self, raw: Feeds, batch: int) -> DataFrame | None:
         """Load a landing only if it breaks no rule; otherwise write nothing and return its rule counts.
 
@@ -232,11 +251,14 @@ def refresh(target: Warehouse, feeds: Feeds) -> Warehouse:
     The old generation stays in place, and readers keep using it, until the new
     star is complete and its fact count matches the landings' logs; the switch
     is one small row written last. Nothing is copied and no path being read is
-    overwritten, so a failed refresh leaves the old tables as they were.
+    overwritten, so a failed refresh leaves the old tables as they were. What it
+    had built is not used again: every refresh starts a generation of its own.
     """
     spark = target.spark
-    current = open_warehouse(spark, target.root)
-    fresh = load_all(Warehouse(spark, target.root, current.generation + 1), feeds)
+    fresh = Warehouse(spark, target.root, open_warehouse(spark, target.root).generation + 1)
+    while _exists(spark, fresh.path(LANDINGS, 0)):
+        fresh = replace(fresh, generation=fresh.generation + 1)
+    load_all(fresh, feeds)
     logged = fresh.landings().agg(F.coalesce(F.sum("fact_rows"), F.lit(0))).first()[0]
     stored = fresh.facts().count()
     if logged != stored or fresh.completed()[1:] != landing_ids(feeds):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output under the session's checkpoint folder.
 
-    The session must name a shared folder in ``spark.checkpoint.dir``: a folder
-    on one machine would be out of reach for executors elsewhere.
+    On a cluster the session must name a shared folder in ``spark.checkpoint.dir``:
+    a folder on one machine would be out of reach for executors elsewhere. A local
+    session, which has one machine only, gets a temporary folder if it names none.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{base.rstrip('/')}/starmart/{name}-{uuid.uuid4().hex}"

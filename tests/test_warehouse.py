@@ -8,6 +8,10 @@ from conftest import data_dir
 from oracle import diff, duck, rows_of_duck, rows_of_spark
 from starmart import jobs
 from starmart.plans import star_sql
+from starmart.plans.star import Star
+from starmart.plans.warehouse import DIMENSIONS, Warehouse, load_all, open_warehouse, refresh
+from starmart.sources.feeds import Feeds, read_feeds
+from starmart.streaming.loader import DailyRevenue, StreamLoader, land_in_order
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +46,75 @@ def test_replay_reload_and_refresh(spark, folder):
     assert (rows["reload"].fact_rows, rows["reload"].revenue) == (base[0] + base[2], base[1] + base[3])
 
 
+def test_reload_adds_the_same_facts_and_leaves_dimensions_alone(spark, scratch_dir):
+    feeds = read_feeds(spark, data_dir("odd"))
+    warehouse = load_all(Warehouse(spark, scratch_dir), feeds)
+    state = lambda: [rows_of_spark(warehouse.dimension(name)) for name in DIMENSIONS]
+    before = state()
+    warehouse.reload(feeds, 3, 13)
+    facts = lambda k: rows_of_spark(warehouse.facts().where(f"batch_id = {k}").drop("sales_key", "batch_id"))
+    assert facts(13) == facts(3) != []
+    assert warehouse.facts().select("sales_key").distinct().count() == warehouse.facts().count()
+    assert state() == before
+
+
+def test_refresh_ignores_what_a_failed_one_left(spark, folder, scratch_dir, facts_sql):
+    feeds = read_feeds(spark, folder)
+    Warehouse(spark, scratch_dir).create()
+    half = Warehouse(spark, scratch_dir, 1)  # a refresh from other carts that stopped after landing 2
+    half.create()
+    other = Feeds(feeds.users, feeds.products, feeds.carts.where("ord % 2 = 0"))
+    half.load(other, 1)
+    half.load(other, 2)
+    refresh(Warehouse(spark, scratch_dir), feeds)
+    got = rows_of_spark(open_warehouse(spark, scratch_dir).facts())
+    assert got == facts_sql, diff(got, facts_sql)
+
+
+def test_daily_revenue_survives_a_stop_after_a_landing(spark, folder, scratch_dir):
+    feeds = read_feeds(spark, folder)
+    warehouse = Warehouse(spark, f"{scratch_dir}/warehouse")
+    land_in_order(feeds, f"{scratch_dir}/zone", [1, 2, 3])
+
+    class Stopped(DailyRevenue):
+        def __call__(self, k):
+            if k == 2:
+                raise RuntimeError("stopped")
+            super().__call__(k)
+
+    stream = lambda hook: StreamLoader(spark, f"{scratch_dir}/zone", f"{scratch_dir}/work", warehouse, after_load=hook).run()
+    with pytest.raises(Exception, match="stopped"):
+        stream(Stopped(warehouse, f"{scratch_dir}/daily"))
+    daily = DailyRevenue(warehouse, f"{scratch_dir}/daily")
+    stream(daily)
+    total = lambda df, column: df.agg({column: "sum"}).first()[0]
+    assert warehouse.completed() == [0, 1, 2, 3]
+    assert total(daily.snapshot(3), "revenue") == total(warehouse.facts(), "total_price")
+
+
+def test_a_buyer_with_many_carts_is_split(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        feeds = read_feeds(spark, data_dir("sf0.01"))
+        carts = Star(Feeds(feeds.users, feeds.products, feeds.carts.repartition(8))).carts
+        carts.collect()
+        plan = carts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "skew=true" in plan, plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_strict_load_rejects_bad_landings_whole(spark, folder):
     rows = {r.batch_seq: r for r in jobs.load_landings_strict(spark, folder).collect()}
     assert not rows[5].accepted and not rows[10].accepted

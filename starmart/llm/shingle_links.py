@@ -117,7 +117,7 @@ def _surroundings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(leader, around): the members of a few of the sets that are compared with a leader of three or more."""
     some = [F.min_by("name", F.xxhash64("name", F.lit(i))) for i in range(4)]
     few = pairs.groupBy("leader").agg(F.array_distinct(F.array(*some)).alias("few"), F.count("*").alias("sets")).where("sets > 2")
-    members = few.select("leader", F.explode("few").alias("name")).join(sets.select("name", "members"), "name")
+    members = few.select("leader", F.explode("few").alias("name")).join(sets, "name")
     return members.groupBy("leader").agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("around"))
 
 
@@ -127,11 +127,13 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     Members that few other sets differ in come first; the order matters for speed alone.
     """
     pairs = stored(pairs, "pairs")
-    mine = sets.select("name", "n", "members")
-    theirs = sets.select(F.col("name").alias("leader"), F.col("n").alias("m"), F.col("members").alias("theirs"))
+    # Only leaders meet the pairs, and all three uses of ``sets`` read the same columns by name, so that they share one shuffle.
+    leaders = sets.join(pairs.select(F.col("leader").alias("name")).distinct(), "name", "left_semi")
+    theirs = leaders.select(F.col("name").alias("leader"), F.col("members").alias("theirs"))
     theirs = theirs.join(_surroundings(pairs, sets), "leader", "left")
-    parts = pairs.join(mine, "name").join(theirs, "leader").select(
-        "name", "leader", "n", "m",
+    # Most sets may have the same leader. Spark splits them only where either side comes straight from a shuffle.
+    parts = pairs.join(sets, "name").join(theirs.hint("rebalance"), "leader").select(
+        "name", "leader", F.size("members").alias("n"), F.size("theirs").alias("m"),
         F.array_except("members", "theirs").alias("own"),
         F.array_except("theirs", "members").alias("lacking"),
         F.coalesce("around", F.array().cast("array<long>")).alias("around"),
@@ -207,7 +209,7 @@ def _pairs_left(lists: DataFrame) -> DataFrame:
 def link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """(name, component) of the sets that link with another, among those that ``lists`` (of, member, name) bring together.
 
-    ``sets`` has the name, size and members of every set in the lists.
+    ``sets`` has the name and members of every set in the lists.
     """
     links = None
     for level in range(LEVELS + 1):
@@ -227,17 +229,18 @@ def link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
 def group_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text)."""
     rows = stored(_text_sets(docs, whole=False), "sets")
-    ids = rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("members").alias("blocks"))
-    ids = stored(ids, "ids")
-    lists = ids.select(F.lit(b"").alias("of"), F.explode("blocks").alias("member"), "name")
+    ids = stored(rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id")), "ids")
+    blocks = rows.where("n > 0").groupBy("name").agg(F.first("members").alias("blocks"))
+    lists = blocks.select(F.lit(b"").alias("of"), F.explode("blocks").alias("member"), "name")
     shared = lists.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
     lists = stored(lists.join(shared, "member", "left_semi"), "lists")
-    near = stored(ids.select("name", "id").join(lists, "name", "left_semi"), "near")
+    near = stored(ids.join(lists, "name", "left_semi"), "near")
     sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), whole=True)
-    sets = stored(sets.join(near, "name", "left_semi").dropDuplicates(["name"]), "members")
+    sets = sets.select("name", "members").join(near, "name", "left_semi").dropDuplicates(["name"])
+    sets = stored(sets, "members")
     found = link_sets(lists, sets)
 
-    named = ids.select("name", "id").join(found, "name", "left")
+    named = ids.join(found, "name", "left")
     least = named.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     named = named.join(least, "component", "left").select("name", F.coalesce("least", "id").alias("component_id"))
     return rows.join(stored(named, "named"), "name", "left").select(

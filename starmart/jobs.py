@@ -303,6 +303,23 @@ def late_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_sales(_sales(spark, folder))
 
 
+def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.average_order_value(star_of(spark, folder).kept_lines)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cohort_retention(_sales(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.products_bought_together(star_of(spark, folder).kept_carts)
+
+
+def sales_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact with its buyer's city and its product's category as they stood when it was loaded."""
+    return star_of(spark, folder).sales_as_sold
+
+
 def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the revenue reports and the fact count agree with the star."""
     star = star_of(spark, folder)
@@ -435,6 +452,11 @@ def api_record_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return api.record_rejects(_responses(spark, folder))
 
 
+def api_out_of_range_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers in well-typed API records that do not fit the declared columns."""
+    return api.out_of_range_values(_responses(spark, folder))
+
+
 def scan_api_users(spark: SparkSession, folder: str) -> DataFrame:
     return api.scan_users(_responses(spark, folder)).drop("has_address")
 
@@ -580,6 +602,13 @@ def stream_set_aside_users(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.set_aside("raw_users")
 
 
+def stream_set_aside_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogues streamed; the product rows each landing set aside, with their rules, for repair."""
+    warehouse, _ = _stream(spark, folder, "stream_set_aside_products", ("raw_products",), others_empty=True)
+    rows = warehouse.set_aside("raw_products").withColumnRenamed("id", "product_id")
+    return rows.select("ord", "batch_seq", "product_id", "title", "category", "price", "rules")
+
+
 # Deliveries to reporting tools.
 JDBC_URL = "jdbc:derby:memory:{name};create=true"
 JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1 << 20
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def number_in_order(
     df: DataFrame,
     major: str,
@@ -31,21 +27,16 @@ def number_in_order(
     tie: Sequence[str] = (),
     out: str = "key",
     start: int | Column = 0,
-    weight: str | Column | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``start`` plus the running position of each row in ``(major, minor, *tie)`` order.
 
-    With ``weight`` the key is the running sum of weights of the rows before it,
-    plus ``start`` (no +1), so a row reserves ``weight`` consecutive keys; use it
-    to number the lines of whole carts. ``major`` should have few values (landings).
+    ``major`` should have few values (landings).
     ``bounds`` may give a cheaper superset of the rows' ``(major, minor)`` values
     (say the raw table the rows were derived from) to size the buckets from.
     """
-    w = F.lit(1).cast("long") if weight is None else _col(weight).cast("long")
-    base = df.withColumn("_w", w)
-    stats = (base if bounds is None else bounds).groupBy(major).agg(
+    stats = (df if bounds is None else bounds).groupBy(major).agg(
         F.min(minor).alias("_lo"),
         F.max(minor).alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
@@ -59,8 +50,8 @@ def number_in_order(
     ).select(major, "_lo", "_width")
     bucket = F.floor((F.col(minor) - F.col("_lo")) / F.col("_width")).cast("long")
     # One row per landing: a bounded side, joined without a shuffle of the data.
-    tagged = base.join(F.broadcast(stats), major).withColumn("_bucket", bucket).drop("_lo", "_width")
-    totals = tagged.groupBy(major, "_bucket").agg(F.sum("_w").alias("_bw"))
+    tagged = df.join(F.broadcast(stats), major).withColumn("_bucket", bucket).drop("_lo", "_width")
+    totals = tagged.groupBy(major, "_bucket").agg(F.count(F.lit(1)).alias("_bw"))
     # About rows / rows_per_bucket rows: a small table, numbered in one task.
     offsets = totals.withColumn(
         "_off",
@@ -72,16 +63,10 @@ def number_in_order(
         ),
     ).drop("_bw")
     within = Window.partitionBy(major, "_bucket").orderBy(minor, *tie)
-    if weight is None:
-        pos = F.row_number().over(within).cast("long")
-    else:
-        pos = F.coalesce(
-            F.sum("_w").over(within.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        )
+    pos = F.row_number().over(within).cast("long")
     start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
     return (
-        tagged.join(F.broadcast(offsets), [major, "_bucket"])
+        tagged.join(offsets, [major, "_bucket"])
         .withColumn(out, (start_col + F.col("_off") + pos).cast("long"))
-        .drop("_w", "_bucket", "_off")
+        .drop("_bucket", "_off")
     )

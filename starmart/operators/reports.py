@@ -261,3 +261,42 @@ def line_value_by_category(sales: DataFrame) -> DataFrame:
     return per_category.select(
         "category", "line_count", "revenue", mean, "min_line_value", "max_line_value", "stddev_line_value"
     )
+
+
+def average_order_value(kept_lines: DataFrame) -> DataFrame:
+    """Per month: orders with at least one line, their revenue and its average per order."""
+    orders = F.count_if(F.col("pos") == 0)  # every order has one first line
+    monthly = kept_lines.groupBy(F.year("full_date").alias("year"), F.month("full_date").alias("month"))
+    return monthly.agg(orders.alias("orders"), revenue()).withColumn(
+        "avg_order_value", F.col("revenue").cast("double") / F.col("orders")
+    ).select("year", "month", "orders", "revenue", "avg_order_value")
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Buyers by the month of their first purchase, and the share of them that buys again each later month."""
+    month = (F.col("year") * 12 + F.col("month") - 1).alias("at")
+    active = sales.select("user_id", month).distinct()
+    since = active.withColumn("cohort", F.min("at").over(Window.partitionBy("user_id")))
+    buyers = since.groupBy("cohort", (F.col("at") - F.col("cohort")).alias("months_since")).agg(F.count("*").alias("buyers"))
+    # One row per pair of months; all of a cohort's users buy in its first month.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return buyers.select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since").cast("int").alias("months_since"),
+        "buyers",
+        (F.col("buyers") / everyone).alias("retention"),
+    )
+
+
+def products_bought_together(kept_carts: DataFrame) -> DataFrame:
+    """Pairs of products that carts hold together, with their lift: how much more often than by chance."""
+    held = kept_carts.where(F.size("products") > 0).select(F.array_sort(F.array_distinct("products.productId")).alias("ids"))
+    single = held.select(F.explode("ids").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    later = lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
+    pairs = held.select(F.inline(F.flatten(F.transform("ids", later)))).groupBy("product_a", "product_b").agg(F.count("*").alias("carts"))
+    a = single.select(F.col("product").alias("product_a"), F.col("n").alias("n_a"))
+    b = single.select(F.col("product").alias("product_b"), F.col("n").alias("n_b"))
+    counted = pairs.join(a, "product_a").join(b, "product_b").crossJoin(held.agg(F.count("*").alias("n")))
+    lift = F.col("carts").cast("double") * F.col("n") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counted.select("product_a", "product_b", "carts", lift.alias("lift"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key, full_date
@@ -182,6 +182,28 @@ class Star:
         """Each fact with its final user, product and date labels (``star_join``)."""
         return self.sale_lines.select("sales_key", *_labelled())
 
+    @cached_property
+    def sales_as_sold(self) -> DataFrame:
+        """Each fact with the labels in force once its own landing had loaded."""
+        last = lambda *attrs: F.max_by(F.struct(*attrs), "ord").alias("last")
+        versions = self.kept_users.groupBy("user_id", F.col("batch_seq").alias("since")).agg(last("username", "city"))
+        following = F.lead("since").over(Window.partitionBy("user_id").orderBy("since"))
+        users = versions.select(F.col("user_id").alias("buyer"), "last.*", "since", following.alias("until"))
+        # A sold product is always in its landing's own catalogue.
+        catalogue = self.kept_products.groupBy(F.col("batch_seq").alias("batch_id"), "product_id").agg(last("title", "category"))
+        catalogue = catalogue.select("batch_id", "product_id", "last.*")
+        sold = self.sale_lines.withColumnRenamed("batch_seq", "batch_id").drop("username", "city", "title", "category")
+        in_force = (F.col("batch_id") >= F.col("since")) & (F.col("until").isNull() | (F.col("batch_id") < F.col("until")))
+        # One buyer may own a large share of all sales; the rebalance lets Spark split them.
+        return (
+            sold.join(users.hint("rebalance"), (F.col("user_id") == F.col("buyer")) & in_force)
+            .join(catalogue, ["batch_id", "product_id"])
+            .select(
+                "sales_key", "batch_id", "user_id", "username", "city", "product_id", "title", "category",
+                "full_date", "quantity", "total_price",
+            )
+        )
+
     @cached_property
     def report_sales(self) -> DataFrame:
         """The sales view without ``sales_key``: aggregate reports need no numbering."""

@@ -366,3 +366,48 @@ SET_ASIDE_USERS = STAR_CTES + """
 SELECT u.*, v.rules
 FROM raw_users u JOIN (SELECT ord, list_sort(list(DISTINCT rule)) AS rules FROM violations
                        WHERE table_name = 'raw_users' GROUP BY ord) v USING (ord)"""
+
+
+AVERAGE_ORDER_VALUE = STAR_CTES + """
+SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(value) AS DECIMAL(38, 2)) AS revenue,
+       CAST(sum(value) AS DOUBLE) / count(*) AS avg_order_value
+FROM kept_carts JOIN (SELECT ord, sum(amount) AS value FROM line_rules GROUP BY ord) USING (ord)
+GROUP BY ALL"""
+
+COHORT_RETENTION = STAR_CTES + """
+, active AS (SELECT DISTINCT user_id, year * 12 + month - 1 AS m FROM sales),
+firsts AS (SELECT user_id, min(m) AS c FROM active GROUP BY user_id)
+SELECT CAST(c // 12 AS INTEGER) AS cohort_year, CAST(c % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(m - c AS INTEGER) AS months_since, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM firsts f WHERE f.c = firsts.c) AS retention
+FROM active JOIN firsts USING (user_id) GROUP BY c, m"""
+
+PRODUCTS_BOUGHT_TOGETHER = STAR_CTES + """
+, held AS (SELECT DISTINCT ord, l.product_id FROM kept_carts JOIN lines l USING (ord)),
+single AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS carts
+          FROM held a JOIN held b ON a.ord = b.ord AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, carts,
+       CAST(carts AS DOUBLE) * (SELECT count(DISTINCT ord) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN single x ON x.product_id = product_a JOIN single y ON y.product_id = product_b"""
+
+SALES_AS_SOLD = STAR_CTES + """
+, user_states AS (
+  SELECT b.batch_id, u.user_id, u.username, u.city,
+         row_number() OVER (PARTITION BY b.batch_id, u.user_id ORDER BY u.batch_seq DESC, u.ord DESC) AS rn
+  FROM (SELECT DISTINCT batch_id FROM fact_sales) b JOIN kept_users u ON u.batch_seq <= b.batch_id),
+product_states AS (
+  SELECT b.batch_id, p.product_id, p.title, p.category,
+         row_number() OVER (PARTITION BY b.batch_id, p.product_id ORDER BY p.batch_seq DESC, p.ord DESC) AS rn
+  FROM (SELECT DISTINCT batch_id FROM fact_sales) b JOIN kept_products p ON p.batch_seq <= b.batch_id)
+SELECT f.sales_key, f.batch_id, f.user_id, u.username, u.city, f.product_id, p.title, p.category,
+       f.full_date, f.quantity, f.total_price
+FROM fact_sales f
+JOIN user_states u ON u.batch_id = f.batch_id AND u.user_id = f.user_id AND u.rn = 1
+JOIN product_states p ON p.batch_id = f.batch_id AND p.product_id = f.product_id AND p.rn = 1"""
+
+SET_ASIDE_PRODUCTS = STAR_CTES + """
+SELECT p.ord, p.batch_seq, p.id AS product_id, p.title, p.category, p.price, v.rules
+FROM raw_products p JOIN (SELECT ord, list_sort(list(DISTINCT rule)) AS rules FROM violations
+                          WHERE table_name = 'raw_products' GROUP BY ord) v USING (ord)"""

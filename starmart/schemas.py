@@ -5,7 +5,6 @@ Every reader passes one of these schemas; nothing is inferred.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -108,17 +107,6 @@ ROSTER_RESPONSES = StructType(
 
 CREW = StructType([StructField("name", StringType()), StructField("craft", StringType())])
 
-ROSTER_ENVELOPE = StructType(
-    [
-        StructField("message", StringType()),
-        StructField("number", IntegerType()),
-        StructField(
-            "people",
-            ArrayType(StructType([StructField("craft", StringType()), StructField("name", StringType())])),
-        ),
-    ]
-)
-
 # Warehouse tables.
 DIM_USERS = StructType(
     [
@@ -177,5 +165,3 @@ STAR_TABLES = {
     "dim_date": DIM_DATE,
     "fact_sales": FACT_SALES,
 }
-
-BOOLEAN = BooleanType()

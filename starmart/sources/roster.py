@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from starmart.functions import greeting_message
 
 PEOPLE = "array<struct<craft:string,name:string>>"
-# Largest fallback roster that is shipped to every task; a larger one is joined by shuffle.
-BROADCAST_ROWS = 100_000
 
 
 def envelopes(responses: DataFrame) -> DataFrame:
@@ -29,13 +27,6 @@ def envelopes(responses: DataFrame) -> DataFrame:
     return decoded.select("seq", fired.alias("used_fallback"), "number", "people")
 
 
-def _with_fallback(df: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Attach the fallback roster's rows to every row of ``df`` (a fixed, size-checked table)."""
-    if fallback.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        fallback = F.broadcast(fallback)
-    return df.join(fallback, how="inner", on=F.lit(True))
-
-
 def with_fallback(responses: DataFrame, fallback_crew: DataFrame) -> DataFrame:
     """One row per fetch: seq, used_fallback, number, people_count."""
     env = envelopes(responses)
@@ -53,7 +44,8 @@ def people(responses: DataFrame, fallback_crew: DataFrame) -> DataFrame:
     env = envelopes(responses)
     own = env.where(~F.col("used_fallback")).select("seq", F.inline("people")).select("seq", "name", "craft")
     fired = env.where("used_fallback").select("seq")
-    substituted = _with_fallback(fired, fallback_crew.select("name", "craft")).select("seq", "name", "craft")
+    # Every failed fetch gets the whole fixed crew.
+    substituted = fired.crossJoin(fallback_crew.select("name", "craft"))
     return own.unionByName(substituted)
 
 

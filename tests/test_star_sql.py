@@ -35,6 +35,10 @@ CHECKED = {
     "revenue_by_city_category": star_sql.REVENUE_BY_CITY_CATEGORY,
     "revenue_by_weekday": star_sql.REVENUE_BY_WEEKDAY,
     "average_line_value_by_category": star_sql.AVERAGE_LINE_VALUE_BY_CATEGORY,
+    "average_order_value": star_sql.AVERAGE_ORDER_VALUE,
+    "cohort_retention": star_sql.COHORT_RETENTION,
+    "products_bought_together": star_sql.PRODUCTS_BOUGHT_TOGETHER,
+    "sales_as_sold": star_sql.SALES_AS_SOLD,
     "top_products_per_category": star_sql.TOP_PRODUCTS_PER_CATEGORY,
     "top_customers_per_city": star_sql.TOP_CUSTOMERS_PER_CITY,
     "revenue_by_landing": star_sql.REVENUE_BY_LANDING,

@@ -91,6 +91,19 @@ def test_decoder_rejects_wrong_types_and_keeps_exact_prices(spark):
     assert [(c.cart_id, c.products) for c in carts] == [(8, [])]
 
 
+def test_numbers_that_do_not_fit_are_reported(spark):
+    # Made-up API bodies.
+    bodies = [
+        (1, "/carts", '[{"id": 99999999999999999999, "userId": 1, "products": [{"productId": 1, "quantity": 3000000000},'
+                      ' {"productId": 2, "quantity": 3000000000}]}, {"id": 2, "userId": null, "products": [{"quantity": -5}]}]'),
+        (2, "/products", '[{"price": 1e15}, {"price": 1e3}, {"price": 1.2345678}, {"price": 1.50000000}, {"price": 1e-30},'
+                         ' {"price": 999999999999.999999}, {"price": 1.00000000000000000000001}, {"price": "x"}, {"price": null}]'),
+    ]
+    responses = spark.createDataFrame([(s, e, "u", 200, dt.datetime(2024, 1, 1), b, None) for s, e, b in bodies], api.FETCHED)
+    got = sorted((r.seq, r.pos, r.field) for r in api.out_of_range_values(responses).collect())
+    assert got == [(1, 0, "id"), (1, 0, "quantity"), (2, 0, "price"), (2, 2, "price"), (2, 4, "price"), (2, 6, "price")]
+
+
 def test_roster_fallback_replaces_the_whole_envelope(spark):
     # Made-up roster fetches.
     fetches = [

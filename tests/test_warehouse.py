@@ -139,3 +139,10 @@ def test_set_aside_user_stream_keeps_every_bad_row_with_its_rules(spark):
     got = rows_of_spark(jobs.stream_set_aside_users(spark, odd))
     want = rows_of_duck(duck(odd), star_sql.SET_ASIDE_USERS)
     assert got and got == want, diff(got, want)
+
+
+def test_set_aside_product_stream_keeps_every_bad_row_with_its_rules(spark):
+    odd = data_dir("odd")
+    got = rows_of_spark(jobs.stream_set_aside_products(spark, odd))
+    want = rows_of_duck(duck(odd), star_sql.SET_ASIDE_PRODUCTS)
+    assert got and got == want, diff(got, want)

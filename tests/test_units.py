@@ -54,6 +54,14 @@ def test_csv_round_trip_keeps_nulls_spaces_quotes_and_newlines(spark, scratch_di
     assert all(r.same for r in report) and all(r.row_count == len(values) for r in report)
 
 
+def test_jdbc_tables_read_back_in_ranges_of_their_key(spark):
+    many = spark.range(1, 50).selectExpr("id as k", "cast(id % 7 as int) as v").repartition(3)
+    star = dict.fromkeys(exports.DELIVERY_ORDER, many) | {"dim_date": many.where("k < 0")}
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    report = exports.export_jdbc(star, "jdbc:derby:memory:ranges;create=true", driver, partitions=4).collect()
+    assert {r.table_name: (r.row_count, r.same) for r in report} == dict.fromkeys(star, (49, True)) | {"dim_date": (0, True)}
+
+
 def test_fetch_lands_status_body_and_transport_errors(spark, scratch_dir):
     page = os.path.join(scratch_dir, "users.json")
     with open(page, "w") as f:

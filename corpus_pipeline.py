@@ -16,6 +16,9 @@ from starmart.llm import benchmark_leaks, compression_quality, hash_tree_shards,
 from starmart.llm.tables import read_table
 from starmart.storage import stored
 
+#: Near copies share this percentage of their sequences of so many words.
+NEAR_COPY_WORDS, NEAR_COPY_PERCENT = 5, 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -25,7 +28,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the least id; of rows that repeat an id, any one."""
-    groups = shingle_links.group_texts(docs)
+    groups = shingle_links.group_texts(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")

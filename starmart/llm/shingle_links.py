@@ -1,7 +1,8 @@
-"""Texts that share 90 % of their shingles, joined exactly and grouped by reachable links.
+"""Texts that share most of their shingles, joined exactly and grouped by reachable links.
 
-A text's set holds its distinct three-word sequences, in the order of their
-hashes. That order is cut into more blocks than two linked sets can have
+A text's set holds its distinct word sequences of one length, three words unless
+the caller says otherwise, in the order of their hashes. Sets link when they share
+the given percentage of their union, 90 by default. That order is cut into more blocks than two linked sets can have
 differences, so linked sets have a block in common that is equal throughout. The
 index lists sets by position and content of their blocks: whoever differs there
 is skipped, also texts that only share a passage.
@@ -22,7 +23,7 @@ This repeats until no list has a pair left that could link two components; after
 set throughout. No link is lost: every pair that could link is either compared
 or already in one component.
 
-Texts under three words have their whole sequence as the only shingle. Null
+Texts shorter than a shingle have their whole sequence as the only shingle. Null
 texts and texts without words have an empty set and link with nothing. Repeated
 rows link with each other. A row with a null id joins equal texts only, and a null
 id never names a component of other rows.
@@ -42,7 +43,7 @@ from starmart.llm.word_hashes import long_lists, mixed, window_hashes, word_hash
 from starmart.storage import stored
 
 SHINGLE_WORDS = 3
-#: Sets link when 100 * intersection >= PERCENT * union.
+#: Sets link when 100 * intersection >= percent * union.
 PERCENT = 90
 LEVELS = 3
 
@@ -55,7 +56,7 @@ def _bounds(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _blocks(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _blocks(members: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """Names of the set's blocks, in the class of its size and those of larger sets that it can link with.
 
     Sets of a class differ in at most ``most`` members, so of ``most + 2`` blocks two are equal. Empty
@@ -65,8 +66,8 @@ def _blocks(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     u = members.view(np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(u), dtype=np.uint64)])
     names = []
-    for bound in bounds[np.searchsorted(bounds, n) : np.searchsorted(bounds, n * 100 // PERCENT) + 1]:
-        most = int(2 * bound * (100 - PERCENT) // (100 + PERCENT))
+    for bound in bounds[np.searchsorted(bounds, n) : np.searchsorted(bounds, n * 100 // percent) + 1]:
+        most = int(2 * bound * (100 - percent) // (100 + percent))
         if most:  # otherwise only equal sets link
             edges = np.linspace(-(2.0**63), 2.0**63, most + 3)[1:-1]
             cuts = np.concatenate([[0], np.searchsorted(members, edges.astype(np.int64)), [n]])
@@ -78,29 +79,29 @@ def _blocks(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.concatenate(names) if names else np.zeros(0, np.uint64)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], whole: bool, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Id, size and name of each text's set, with the names of its blocks or its ``whole`` members."""
     for batch in batches:
         words, ends = word_hashes(batch["text"])
-        windows = window_hashes(words, SHINGLE_WORDS).view(np.int64)
+        windows = window_hashes(words, width).view(np.int64)
         sets = []
         for a, b in zip(ends[:-1], ends[1:], strict=True):
-            short = 0 < b - a < SHINGLE_WORDS
-            sets.append(window_hashes(words[a:b], b - a).view(np.int64) if short else np.unique(windows[a : max(a, b - 2)]))
+            short = 0 < b - a < width
+            sets.append(window_hashes(words[a:b], b - a).view(np.int64) if short else np.unique(windows[a : max(a, b - width + 1)]))
         names = []
         for members in sets:  # two sums of differently mixed members name the set
             u = members.view(np.uint64)
             sums = [mixed(u).sum(dtype=np.uint64), mixed(u ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)]
             names.append(np.array(sums, np.uint64).tobytes())
         bounds = _bounds(2 * max((len(x) for x in sets), default=0))
-        lists = [x.view(np.uint64) if whole else _blocks(x, bounds) for x in sets]
+        lists = [x.view(np.uint64) if whole else _blocks(x, bounds, percent) for x in sets]
         columns = [batch["doc_id"].cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.binary())]
         yield pa.RecordBatch.from_arrays([*columns, long_lists(lists)], ["doc_id", "n", "name", "members"])
 
 
-def _text_sets(docs: DataFrame, whole: bool) -> DataFrame:
+def _text_sets(docs: DataFrame, whole: bool, width: int, percent: int) -> DataFrame:
     schema = "doc_id long, n long, name binary, members array<long>"
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, whole), schema)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, whole, width, percent), schema)
 
 
 def _with_leaders(lists: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def _surroundings(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return members.groupBy("leader").agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("around"))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Whether each (name, leader) links, their ``distance``, and the first members in which they differ.
 
     Members that few other sets differ in come first; the order matters for speed alone.
@@ -139,9 +140,9 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.coalesce("around", F.array().cast("array<long>")).alias("around"),
     )
     common = F.col("n") - F.size("own")
-    linked = 100 * common >= PERCENT * (F.col("n") + F.col("m") - common)
+    linked = 100 * common >= percent * (F.col("n") + F.col("m") - common)
     # A set that links with this one differs from it in no more members than ``others``.
-    others = F.floor(F.col("n") * (100 - PERCENT) / PERCENT).cast("int")
+    others = F.floor(F.col("n") * (100 - percent) / percent).cast("int")
     in_order = F.concat(
         F.array_except("own", "around"),
         F.array_intersect("lacking", "around"),
@@ -172,7 +173,7 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
-def _open_lists(compared: DataFrame, found: DataFrame) -> DataFrame:
+def _open_lists(compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The lists below each leader with the sets that may still link two components.
 
     Two sets at distances d and e from their leader link if they share at least
@@ -183,8 +184,8 @@ def _open_lists(compared: DataFrame, found: DataFrame) -> DataFrame:
     """
     key = ["of", "member"]
     rows = compared.select(F.col("leader").alias("of"), F.posexplode("first").alias("position", "member"), "name", "n", "distance")
-    need = (100 + PERCENT) * F.col("distance") - (100 - PERCENT) * F.col("n")
-    reach = 2 * (100 + PERCENT) * (F.col("distance") - F.col("position")) - F.col("need")
+    need = (100 + percent) * F.col("distance") - (100 - percent) * F.col("n")
+    reach = 2 * (100 + percent) * (F.col("distance") - F.col("position")) - F.col("need")
     rows = rows.withColumn("need", need).withColumn("reach", reach).drop("position", "n", "distance")
     rows = rows.join(found, "name", "left").withColumn("component", F.coalesce("component", "name"))
     span = [F.min("component").alias("low"), F.max("component").alias("high")]
@@ -206,7 +207,7 @@ def _pairs_left(lists: DataFrame) -> DataFrame:
     return a.join(b, fits).select("a.name", F.col("b.name").alias("leader")).distinct()
 
 
-def link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def link_sets(lists: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(name, component) of the sets that link with another, among those that ``lists`` (of, member, name) bring together.
 
     ``sets`` has the name and members of every set in the lists.
@@ -214,31 +215,34 @@ def link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
     links = None
     for level in range(LEVELS + 1):
         pairs = _with_leaders(lists) if level < LEVELS else _pairs_left(lists)
-        compared = stored(_compare(pairs, sets), "compared")
+        compared = stored(_compare(pairs, sets, percent), "compared")
         new = compared.where("linked").select(F.col("name").alias("a"), F.col("leader").alias("b"))
         links = new if links is None else links.union(new)
         found = components(links)
         if level == LEVELS:
             break
-        lists = _open_lists(compared, found)
+        lists = _open_lists(compared, found, percent)
         if lists.isEmpty():
             break
     return found
 
 
-def group_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text)."""
-    rows = stored(_text_sets(docs, whole=False), "sets")
+def group_texts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text), by shingles of ``width`` words.
+
+    ``percent`` is from 50 to 100.
+    """
+    rows = stored(_text_sets(docs, False, width, percent), "sets")
     ids = stored(rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id")), "ids")
     blocks = rows.where("n > 0").groupBy("name").agg(F.first("members").alias("blocks"))
     lists = blocks.select(F.lit(b"").alias("of"), F.explode("blocks").alias("member"), "name")
     shared = lists.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
     lists = stored(lists.join(shared, "member", "left_semi"), "lists")
     near = stored(ids.join(lists, "name", "left_semi"), "near")
-    sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), whole=True)
+    sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), True, width, percent)
     sets = sets.select("name", "members").join(near, "name", "left_semi").dropDuplicates(["name"])
     sets = stored(sets, "members")
-    found = link_sets(lists, sets)
+    found = link_sets(lists, sets, percent)
 
     named = ids.join(found, "name", "left")
     least = named.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))

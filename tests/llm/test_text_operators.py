@@ -34,25 +34,26 @@ def edited(words: list[str], edits: int, seed: int) -> list[str]:
     return words
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, width: int) -> frozenset:
     words = (text or "").lower().split()
-    return frozenset(tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))) if words else frozenset()
+    return frozenset(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))) if words else frozenset()
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_groups_equal_those_of_all_pairs(spark, width, percent):
     family = made_up_words(1, 300, 10**6)
     texts = [" ".join(edited(family, i % 14, i)) for i in range(120)]  # some link, most are just too far apart
     texts += [" ".join(family), " ".join(family).upper(), "a b", "a b", "a b c", None, "", " "]
     texts += [" ".join(made_up_words(i, 100, 10**6) + family[:60]) for i in range(20)]  # only share a passage
     texts += [" ".join(made_up_words(99, 40, 10**6)[: 40 - i]) for i in range(8)]
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, width) for t in texts]
     component = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    found = shingle_links.group_texts(spark.createDataFrame(list(enumerate(texts)), TEXTS)).orderBy("doc_id").collect()
+    found = shingle_links.group_texts(spark.createDataFrame(list(enumerate(texts)), TEXTS), width, percent).orderBy("doc_id").collect()
     assert [r.n_shingles for r in found] == [len(s) for s in sets]
     assert [r.component_id for r in found] == component
 

@@ -1,10 +1,12 @@
 """A class-based bigram language model (Brown clustering by exchange), trained and scored over the corpus.
 
 The probability of a word is that of its class after the class before it, times
-that of the word within its class. Words that make up at least one in
-``FREQUENT`` of all words, and so at most that many, are clustered by exchange:
-each moves to the class that makes the text likeliest, until few move. Every
-rarer word joins the class that its neighbours speak for most often. A class
+that of the word within its class. All words are clustered by exchange: each moves
+to the class that makes the text likeliest, until the text gets no likelier. Words
+that make up at least one in ``FREQUENT`` of all words, and so at most that many,
+begin, one after the other. A rarer word then starts in the class that its
+neighbours speak for most often, or in any if none has a class yet, and sweeps over
+the whole vocabulary move all words of a sweep at once. A class
 keeps the share of its words seen once for words never seen, which count as one
 event, as in the unigram base.
 
@@ -31,6 +33,10 @@ CLASSES = 32
 FREQUENT = 2048
 BLOCK_WORDS = 2_000_000
 END = CLASSES  # the class of the end token, which also stands before each text
+SIDE = CLASSES + 1  # a neighbour's place: its class if it stands before the word, ``SIDE`` more if after it
+ITSELF = 2 * SIDE  # the place of the word itself where it comes twice in a row
+#: Sweeps over all words end when one makes the text likelier by less than this share.
+LEAST_RISE = 1e-4
 
 
 class Model(NamedTuple):
@@ -84,11 +90,14 @@ def pair_counts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     return np.delete(np.delete(counts.reshape(side, side), len(known), 0), len(known), 1)
 
 
+def _entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange(counts: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
     """Class of each word by exchange clustering of the pair counts, whose last row and column are a class of their own."""
     n = len(counts) - 1
     member = np.append(np.arange(n) % classes, classes)
-    entropy = lambda x: x * np.log(np.maximum(x, 1))
     hot = np.eye(classes + 1)[member]
     follow, lead = counts @ hot, counts.T @ hot  # per word: classes after it, classes before it
     between = hot.T @ follow
@@ -102,13 +111,13 @@ def exchange(counts: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np
             between[:, old] -= before
             between[old, old] -= own
             rows, columns = between[:classes], between[:, :classes].T
-            gain = (entropy(rows + after) - entropy(rows)).sum(1) + (entropy(columns + before) - entropy(columns)).sum(1)
+            gain = (_entropy(rows + after) - _entropy(rows)).sum(1) + (_entropy(columns + before) - _entropy(columns)).sum(1)
             i = np.arange(classes)
             same = between[i, i]
-            gain += entropy(same + after[:classes] + before[:classes] + own) + entropy(same)
-            gain -= entropy(same + after[:classes]) + entropy(same + before[:classes])
-            gain -= entropy(rows.sum(1) + after.sum() + own) - entropy(rows.sum(1))
-            gain -= entropy(columns.sum(1) + before.sum() + own) - entropy(columns.sum(1))
+            gain += _entropy(same + after[:classes] + before[:classes] + own) + _entropy(same)
+            gain -= _entropy(same + after[:classes]) + _entropy(same + before[:classes])
+            gain -= _entropy(rows.sum(1) + after.sum() + own) - _entropy(rows.sum(1))
+            gain -= _entropy(columns.sum(1) + before.sum() + own) - _entropy(columns.sum(1))
             new = int(gain.argmax())
             between[new] += after
             between[:, new] += before
@@ -129,7 +138,10 @@ def _log(x: np.ndarray) -> np.ndarray:
 
 
 def class_votes(docs: DataFrame, known: np.ndarray, member: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """(word, class, n): how often a word's neighbours speak for a class; a clustered word has its own."""
+    """(word, class, n): how often a word's neighbours speak for a class; a clustered word has its own.
+
+    Where neither neighbour is clustered, nothing speaks for a class.
+    """
     hot = np.eye(CLASSES + 1)[np.append(member, END)]
     between = hot.T @ counts @ hot + 0.5
     after = _log(between / between.sum(1, keepdims=True))
@@ -144,11 +156,13 @@ def class_votes(docs: DataFrame, known: np.ndarray, member: np.ndarray, counts:
             row = _padded(table[_numbers(words, known)], ends, END)
             rare = np.flatnonzero(row == CLASSES + 1)
             voted = row.copy()
-            voted[rare] = best[row[rare - 1], row[rare + 1]]
+            silent = (row[rare - 1] == CLASSES + 1) & (row[rare + 1] == CLASSES + 1)
+            voted[rare] = np.where(silent, -1, best[row[rare - 1], row[rare + 1]])
             inner = np.ones(len(row), bool)
             inner[0] = False
             inner[ends[1:] + np.arange(1, len(ends))] = False
             classes = voted[inner]
+            words, classes = words[classes >= 0], classes[classes >= 0]
             order = np.lexsort((classes, words))
             w, c = words[order], classes[order]
             new = np.flatnonzero(np.append(True, (np.diff(w) != 0) | (np.diff(c) != 0))) if len(w) else np.zeros(0, int)
@@ -184,6 +198,77 @@ def _looked_up(texts: pa.Table, used: pa.Table, texts_seen: int) -> tuple[np.nda
     return n, _padded(np.append(used["class"].to_numpy(), -1)[at], ends, END), ends
 
 
+def neighbours(docs: DataFrame, entries: DataFrame, blocks: int) -> DataFrame:
+    """(word, n, class, places, counts): how often each word of ``entries`` (word, n, class) has neighbours of each class."""
+
+    def count(block: pa.Table, used: pa.Table) -> pa.Table:
+        used = used.sort_by("word")
+        words, ends = word_hashes(block["text"].combine_chunks())
+        at = _numbers(words, used["word"].to_numpy())
+        classes = _padded(used["class"].to_numpy()[at], ends, END)
+        row = _padded(at, ends, -1)
+        here = np.flatnonzero(row >= 0)
+        before = np.where(row[here - 1] == row[here], ITSELF, classes[here - 1])
+        other = here[row[here + 1] != row[here]]
+        keys = np.concatenate([row[here] * (ITSELF + 1) + before, row[other] * (ITSELF + 1) + SIDE + classes[other + 1]])
+        keys, counts = np.unique(keys, return_counts=True)
+        of, place = np.divmod(keys, ITSELF + 1)
+        return used.take(pa.array(of)).select(["word", "n", "class"]).append_column("place", pa.array(place)).append_column("times", pa.array(counts))
+
+    found = _by_block(docs, entries, blocks, count, "word long, n long, class long, place long, times long").repartition("word")
+    found = found.groupBy("word", "n", "class", "place").agg(F.sum("times").alias("times"))
+    both = F.collect_list(F.struct("place", "times")).alias("both")
+    return found.groupBy("word", "n", "class").agg(both).select("word", "n", "class", F.col("both.place").alias("places"), F.col("both.times").alias("counts"))
+
+
+def class_pairs(around: DataFrame, texts: int) -> np.ndarray:
+    """How often each class follows another in the ``texts`` texts, from the neighbours of all words."""
+    between = np.zeros((SIDE, SIDE))
+    each = around.select("class", F.explode(F.arrays_zip("places", "counts")).alias("at")).groupBy("class", "at.places")
+    for c, place, n in each.agg(F.sum("at.counts")).collect():
+        if place == ITSELF:
+            between[c, c] += n
+        elif place < SIDE:
+            between[place, c] += n
+        elif place == SIDE + END:
+            between[c, END] += n
+    between[END, END] = texts - between[END].sum()  # texts without words
+    return between
+
+
+def likelihood(between: np.ndarray) -> float:
+    """The part of the text's log likelihood that depends on the classes."""
+    return _entropy(between).sum() - _entropy(between.sum(0)).sum() - _entropy(between.sum(1)).sum()
+
+
+def exchanged(around: DataFrame, between: np.ndarray) -> DataFrame:
+    """(word, n, class) with each word in the class where its neighbours make the text likeliest, the others staying."""
+    beside = np.hstack([between[:, :CLASSES].T, between[:CLASSES]])  # per class: what stands before and after it
+    size = between[:CLASSES].sum(1)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                n, old = part["n"].to_numpy(), part["class"].to_numpy()
+                of = np.repeat(np.arange(len(part)), pa.compute.list_value_length(part["places"]).to_numpy())
+                place, times = part["places"].flatten().to_numpy(), part["counts"].flatten().to_numpy()
+                told = place != ITSELF
+                of, place, times = of[told], place[told], times[told, None]
+                others = beside[:, place].T
+                others[np.arange(len(of)), old[of]] -= times[:, 0]
+                gain = np.zeros((len(part), CLASSES))
+                np.add.at(gain, of, _entropy(others + times) - _entropy(others))
+                others = np.tile(size, (len(part), 1))
+                others[np.arange(len(part)), old] -= n
+                gain -= 2 * (_entropy(others + n[:, None]) - _entropy(others))
+                new = gain.argmax(1)
+                stay = gain[np.arange(len(part)), old] >= gain[np.arange(len(part)), new] - 1e-9
+                yield pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(np.where(stay, old, new))], ["word", "n", "class"])
+
+    return around.mapInArrow(move, "word long, n long, class long")
+
+
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model, and (word, n, class) of every word in ``docs`` (doc_id, text)."""
     counts = stored(count_words(docs), "words")
@@ -194,17 +279,21 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     pairs = pair_counts(docs, known)
     votes = class_votes(docs, known, exchange(pairs), pairs)
     chosen = votes.groupBy("word").agg(F.max(F.struct("n", "class"))["class"].alias("class"))
-    entries = stored(counts.join(chosen, "word"), "entries")
-
-    def transitions(block: pa.Table, used: pa.Table) -> pa.Table:
-        _, c, _ = _looked_up(block, used, 1)
-        pair, n = np.unique(c[:-1] * (CLASSES + 1) + c[1:], return_counts=True)
-        return pa.table([pair, n], ["pair", "n"])
-
-    between = np.full((CLASSES + 1, CLASSES + 1), 0.5)
-    found = _by_block(docs, entries, _blocks(words), transitions, "pair long, n long")
-    for row in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        between[divmod(row.pair, CLASSES + 1)] += row.n
+    start = F.coalesce("class", F.pmod("word", F.lit(CLASSES))).alias("class")
+    entries = stored(counts.join(chosen, "word", "left").select("word", "n", start), "entries")
+
+    around = stored(neighbours(docs, entries, _blocks(words)), "neighbours")
+    between = class_pairs(around, texts)
+    while words:
+        moved = stored(exchanged(around, between), "entries")
+        around = stored(neighbours(docs, moved, _blocks(words)), "neighbours")
+        now = class_pairs(around, texts)
+        rise = likelihood(now) - likelihood(between)
+        if rise > 0:
+            entries, between = moved, now
+        if rise <= LEAST_RISE * abs(likelihood(between)):
+            break
+    between = between + 0.5
     size, once = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
     size[END] = texts
     for row in entries.groupBy("class").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).collect():

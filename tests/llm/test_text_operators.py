@@ -125,6 +125,23 @@ def test_class_model_beats_single_words_and_keeps_their_base(spark):
     assert all(rows[i].score > rows[i].base_score + 20 for i in range(100, 120))
 
 
+def test_rare_words_are_clustered_by_rare_neighbours(spark):
+    draw = random.Random(6)
+    kinds = [[f"{k}{i}" for i in range(1500)] for k in "abc"]  # each word is too rare to be clustered with the frequent ones
+    texts = [(i, " ".join(draw.choice(kinds[j % 3]) for j in range(i % 3, 90 + i % 3))) for i in range(600)]
+    docs = spark.createDataFrame(texts, TEXTS)
+    model, entries = class_model.train(docs)
+    held_out = [(i, " ".join(draw.choice(kinds[j % 3]) for j in range(90))) for i in range(20)]
+    rows = class_model.score_texts(spark.createDataFrame(held_out, TEXTS), model, entries).collect()
+    assert sum(r.score - r.base_score for r in rows) > 20 * 90 * 0.3  # of log10(3) = 0.48 a word at best
+
+
+def test_words_between_unclustered_ones_have_no_vote(spark):
+    docs = spark.createDataFrame([(1, "a b c d e")], TEXTS)
+    votes = class_model.class_votes(docs, np.zeros(0, np.int64), np.zeros(0, np.int64), np.ones((1, 1)))
+    assert votes.count() == 2  # the first and the last word stand beside an end
+
+
 def test_quality_is_learnt_from_labelled_texts(spark):
     good = [(i, " ".join(made_up_words(i, 120))) for i in range(0, 300, 2)]
     bad = [(i, " ".join(f"{w}${w[::-1]}#" for w in made_up_words(i, 60, 90))) for i in range(1, 300, 2)]

@@ -1,6 +1,6 @@
 """Known licences, found by the digest of a whole text or a whole line in canonical form.
 
-Canonical form is lower case without punctuation and copyright lines, with one
+Canonical form is lower case without punctuation and copyright notices, with one
 spelling of words that licences spell in several ways. Texts and lines are
 compared as wholes by joining digests, so a text that merely mentions a licence
 does not match. Null and empty texts match nothing; rows repeat as they are given.
@@ -71,22 +71,36 @@ KNOWN = [
 ]
 
 
+YEAR = r"[\[<{(]?(?:yyyy|year|\d{4})"
+#: A line that says who holds the copyright; sentences and list items may begin with "copyright" and "(c)" as well.
+NOTICE = (
+    rf"(?m)^[^\w\n©]*(?:copyright[^\w\n(©\[<{{]*(?:\(c\)|©|{YEAR})|©|\(c\) *(?:copyright|{YEAR})|all rights reserved[^\w\n]*$)[^\n]*$"
+)
+
+
 def canonical(text: Column) -> Column:
-    """The text's lines in canonical form."""
-    copyright_line = r"(?m)^\W*(copyright\b(?! notice)|\(c\)|©|all rights reserved)[^\n]*$"
-    text = F.regexp_replace(F.lower(text), copyright_line, "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    """The text's lines in lower case, without notices and punctuation."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), NOTICE, ""), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def respelt(text: Column) -> Column:
+    """The text with one spelling of each word."""
     spellings = "|".join(sorted(EQUIVALENT, key=len, reverse=True))
-    respelt = text
+    changed = text
     for other, one in EQUIVALENT.items():
-        respelt = F.regexp_replace(respelt, rf"\b{other}\b", one)
-    return F.when(text.rlike(rf"\b({spellings})\b"), respelt).otherwise(text)
+        changed = F.regexp_replace(changed, rf"\b{other}\b", one)
+    return F.when(text.rlike(rf"\b({spellings})\b"), changed).otherwise(text)
+
+
+def whole_form(text: Column) -> Column:
+    """A canonical text on one line, so that it doesn't matter where its lines break."""
+    return respelt(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
 def digests(text: Column) -> Column:
     """Structs of the digest and whether it is the whole text's: one for the text, one for each distinct line."""
-    squeezed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    lines = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != ""))
+    squeezed = whole_form(text)
+    lines = F.array_distinct(F.filter(F.transform(F.split(respelt(text), "\n"), lambda line: F.trim(line)), lambda line: line != ""))
     whole = F.array(F.struct(F.md5(squeezed).alias("digest"), F.lit(True).alias("whole_text")))
     parts = F.transform(lines, lambda line: F.struct(F.md5(line).alias("digest"), F.lit(False).alias("whole_text")))
     return F.when(squeezed != "", F.concat(whole, parts))
@@ -95,8 +109,7 @@ def digests(text: Column) -> Column:
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, license, whole_text) for every licence of ``known`` (license, text) that a text is or holds as a line."""
     of_known = known.select("license", canonical(F.col("text")).alias("text"))
-    whole = F.md5(F.trim(F.regexp_replace("text", r"\s+", " ")))
-    of_known = of_known.select("license", whole.alias("digest")).distinct()
+    of_known = of_known.select("license", F.md5(whole_form(F.col("text"))).alias("digest")).distinct()
     forms = docs.select("doc_id", canonical(F.col("text")).alias("text"))
     found = forms.select("doc_id", F.explode(digests(F.col("text"))).alias("part")).select("doc_id", "part.*")
     return found.join(of_known, "digest").select("doc_id", "license", "whole_text")

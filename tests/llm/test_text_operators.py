@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,14 @@ def test_known_licences_by_text_and_line(spark):
     assert sorted((r.doc_id, r.license, r.whole_text) for r in found.collect()) == [(1, "MIT", True), (2, "MIT", False)]
 
 
+def test_licences_match_however_their_lines_break(spark):
+    known = spark.createDataFrame([("MIT", license_lookup.MIT)], "license string, text string")
+    line = " ".join(license_lookup.MIT.split())
+    docs = [(0, line), *((i, "Copyright 2020 Somebody\n\n" + textwrap.fill(line, i)) for i in range(60, 121))]
+    found = license_lookup.find_licenses(spark.createDataFrame(docs, TEXTS), known)
+    assert sorted(r.doc_id for r in found.where("whole_text").collect()) == [i for i, _ in docs]
+
+
 def test_growth_moves_rows_only_where_weights_change(spark):
     tree = hash_tree_shards.even_tree(40)
     heavier = [leaf._replace(weight=3.0) if leaf.shard == 5 else leaf for leaf in tree]

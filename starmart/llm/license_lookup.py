@@ -8,6 +8,9 @@ does not match. Null and empty texts match nothing; rows repeat as they are give
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ EQUIVALENT = {
     "organisation": "organization",
     "behaviour": "behavior",
     "version 2 0": "version 2",
+    "https": "http",
 }
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -51,7 +55,7 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Licence texts, and the sentences by which a work is put under a licence.
+#: Short licence texts, and the sentences by which a work is put under a licence.
 KNOWN = [
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
@@ -71,6 +75,23 @@ KNOWN = [
 ]
 
 
+#: Whole texts, each named after its licence; what follows a plus sign tells texts of one licence apart.
+TEXTS = Path(__file__).parent / "licenses"
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """(license, text) of ``KNOWN`` and of all whole texts, these also without title, list numbers or appendix."""
+    known = list(KNOWN)
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8").strip()
+        title, _, body = text.partition("\n\n")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms + end] if title.endswith((".", ":")) else [text, terms + end, body]
+        forms += [re.sub(r"(?m)^ *\d\. ", "", form) for form in forms]
+        known += [(path.stem.split("+")[0], form) for form in dict.fromkeys(forms)]
+    return known
+
+
 YEAR = r"[\[<{(]?(?:yyyy|year|\d{4})"
 #: A line that says who holds the copyright; sentences and list items may begin with "copyright" and "(c)" as well.
 NOTICE = (
@@ -117,5 +138,5 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that the documents are under, by their texts and notices."""
-    known = spark.createDataFrame(KNOWN, "license string, text string")
+    known = spark.createDataFrame(known_licenses(), "license string, text string")
     return find_licenses(read_table(spark, folder, "documents"), known)

@@ -99,6 +99,16 @@ def test_licences_match_however_their_lines_break(spark):
     assert sorted(r.doc_id for r in found.where("whole_text").collect()) == [i for i, _ in docs]
 
 
+def test_whole_licence_texts_are_known(spark):
+    whole = {path.stem.split("+")[0]: path.read_text() for path in license_lookup.TEXTS.glob("*.txt")}
+    docs = [(i, f"Copyright (c) 2021 Somebody\n\n{text}") for i, text in enumerate(whole.values())]
+    docs.append((99, whole["Apache-2.0"].split("APPENDIX")[0]))
+    known = spark.createDataFrame(license_lookup.known_licenses(), "license string, text string")
+    found = license_lookup.find_licenses(spark.createDataFrame(docs, TEXTS), known).where("whole_text").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [*enumerate(whole), (99, "Apache-2.0")]
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Unlicense", "CC0-1.0"} <= set(whole)
+
+
 def test_growth_moves_rows_only_where_weights_change(spark):
     tree = hash_tree_shards.even_tree(40)
     heavier = [leaf._replace(weight=3.0) if leaf.shard == 5 else leaf for leaf in tree]

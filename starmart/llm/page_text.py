@@ -28,7 +28,10 @@ TOKEN = re.compile(
     r"|<[!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
+#: What may stand in a head; anything else ends it.
+IN_HEAD = {"html", "head", "title", "meta", "link", "base", "basefont", "bgsound", "noframes", "script", "style", "noscript", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "form", "hr"}
 BLOCKS = SPACED | {
@@ -51,6 +54,15 @@ ENDS = {
 WIDEST_COLUMN = 40
 
 
+def hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and HIDING_STYLE.search(html.unescape("".join(values))):
+            return True
+    return False
+
+
 class Area:
     """Lines laid out so far, and the words of the line being filled."""
 
@@ -130,6 +142,8 @@ def visible_text(page: str | None) -> str:
                 return
 
     def write(text: str) -> None:
+        if stack[-1].name == "head" and text.strip():
+            close()
         here = stack[-1]
         if text and here.shown:
             text = html.unescape(text)
@@ -149,12 +163,14 @@ def visible_text(page: str | None) -> str:
         if token["end"]:
             close_to({name}, {"table"} if name not in ("table", "body", "html") else set())
             continue
+        if stack[-1].name == "head" and name not in IN_HEAD:
+            close()
         if name in ENDS:
             close_to(*ENDS[name])
         elif name in BLOCKS:
             close_to({"p"}, {"td", "th", "li", "table", "div"})
         here = stack[-1]
-        shown = here.shown and name != "head" and not HIDDEN.search(token["rest"])
+        shown = here.shown and name != "head" and not hides(token["rest"])
         if shown and (name in BLOCKS or name == "br"):
             here.area.end_line(name in SPACED)
         if name in VOID:

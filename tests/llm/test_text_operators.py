@@ -219,6 +219,9 @@ def test_counts_and_adaptive_limits(spark):
         ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n\n  1. c"),
         ("<table><tr><th>name<th>n<tr><td>ab<td>10</table>", "name  n\nab    10"),
         ("a <div style='display:none'>b<p>c</div>d &amp; e<br>f", "a d & e\nf"),
+        ("<p title='a hidden gem'>a</p><p data-x='display:none'>b</p><p hidden>c</p><p STYLE=display:none>d</p>", "a\n\nb"),
+        ("<html><head><title>t <b>u</b></title><meta name=x><p>a</p>b", "a\n\nb"),
+        ("<head><title>t</title>a", "a"),
         ("<head><title>t</title></head><body><div>x</div><div>y</div>", "x\ny"),
     ],
 )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import benchmark_leaks, compression_quality, hash_tree_shards, pareto_mix, shingle_links
@@ -26,30 +26,51 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(compression_quality.quality_score(F.col("text"), model) >= compression_quality.KEEP_SCORE)
 
 
+def with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` with a ``row_key`` of these columns, which is never null and tells texts with the same id apart."""
+    return docs.withColumn("row_key", F.xxhash64(*columns))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id; of rows that repeat an id, any one."""
-    groups = shingle_links.group_texts(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = stored(repeated, "repeated")
+    """One document of each group of near copies, the one with the least id, and all documents without words."""
+    keyed = with_key(docs, "doc_id", "text")
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    groups = shingle_links.group_texts(texts, NEAR_COPY_WORDS, NEAR_COPY_PERCENT).where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("rows"))
+    groups = stored(groups, "groups")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least["row_key"].alias("row_key"))
+    copies = stored(groups.join(first, "row_key", "left_anti").select("row_key"), "copies")
+    kept = keyed.join(copies, "row_key", "left_anti")
+    repeated = stored(groups.where("rows > 1").select("row_key"), "repeated")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs, "doc_id", "text")
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = benchmark_leaks.find_leaks(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(stored(leaks, "leaks"), "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the mix, each as often as its source's target asks for."""
-    copies = pareto_mix.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("mix_copies")))
-    return docs.join(stored(copies, "mix-copies"), "doc_id").select(*docs.columns, times.alias("mix_copy")).drop("mix_copy")
+    keyed = with_key(docs, "doc_id", "text", "source")
+    mixed = pareto_mix.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
+    # Of equal rows, each has the least number of copies, and the first ``more`` have one more.
+    least = F.min("copies")
+    copies = mixed.groupBy(F.col("doc_id").alias("row_key")).agg(
+        least.alias("mix_least"), (F.sum("copies") - F.count("*") * least).alias("mix_more"), F.sum("copies").alias("mix_all")
+    )
+    copies = stored(copies.where("mix_all > 0"), "mix-copies")
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    rows = keyed.withColumn("mix_place", place).join(copies, "row_key")
+    times = F.col("mix_least") + (F.col("mix_place") <= F.col("mix_more")).cast("int")
+    return rows.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("mix_copy")).drop("mix_copy")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

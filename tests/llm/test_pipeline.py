@@ -13,3 +13,14 @@ def test_copies_with_a_few_edits_go(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, "something else")], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    texts = [" ".join(made_up_words(i, 100, 10**6)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (None, None)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    found = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, None)]
+    assert found(corpus_pipeline.keep_one_of_each_group(spark, docs, "")) == sorted(expected, key=str)
+    mixed = corpus_pipeline.mix_to_weights(spark, docs.where("text is not null"), "")
+    assert found(mixed) == sorted(rows[:-1], key=str)  # a single source is its own target

@@ -25,7 +25,7 @@ from starmart.storage import stored
 
 SEED_WORDS = 3
 LEAK_SCORE = 0.4
-#: Seeds this near belong to one passage, which goes on for ``MARGIN`` words on either side.
+#: Seeds this near belong to one passage, which goes on for the length of their items and ``MARGIN`` words on either side.
 GAP, MARGIN = 80, 40
 #: Size of the filter that tells most other sequences from seeds: 2 MB however many items there are.
 FILTER_BITS = 24
@@ -40,7 +40,10 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rare_seeds(items: DataFrame, common: float = 0.01) -> DataFrame:
-    """(seed, item): sequences with a word in at most ``common`` of the items (or two), or all if an item has none."""
+    """(seed, item, reach): sequences with a word in at most ``common`` of the items (or two), or all if an item has none.
+
+    Two to the power of ``reach`` is the number of words from a seed within which a copy of the item lies.
+    """
     words = items.select("item", F.explode(F.array_distinct("words")).alias("word"))
     spread = words.groupBy("word").agg(F.count("*").alias("in_items"))
     limit = items.agg(F.greatest(F.lit(2.0), common * F.count("*")).alias("limit"))
@@ -50,7 +53,8 @@ def rare_seeds(items: DataFrame, common: float = 0.01) -> DataFrame:
         "seeds", lambda s, i: F.arrays_overlap(F.slice("words", i + 1, F.lit(SEED_WORDS)), F.col("rare"))
     )
     chosen = F.when(F.size(own) > 0, own).otherwise(F.col("seeds"))
-    return items.join(rare, "item", "left").select(F.explode(F.array_distinct(chosen)).alias("seed"), "item")
+    reach = F.ceil(F.log2(F.size("words") + MARGIN)).cast("int")
+    return items.join(rare, "item", "left").select(F.explode(F.array_distinct(chosen)).alias("seed"), "item", reach.alias("reach"))
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -65,13 +69,15 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def passages_with_seeds(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """(doc_id, start, words, seeds): the parts of the texts around possible seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+def passages_with_seeds(docs: DataFrame, filters: dict[int, np.ndarray]) -> DataFrame:
+    """(doc_id, start, words, seeds): the parts of the texts around possible seeds, given the filter of each reach."""
+    shared = docs.sparkSession.sparkContext.broadcast([(reach, np.packbits(filters[reach])) for reach in sorted(filters)])
     mask = np.uint64((1 << FILTER_BITS) - 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(shared.value).astype(bool)
+        known = np.zeros((1 << FILTER_BITS) + 65536, np.uint8)
+        for reach, bits in shared.value:
+            known[np.unpackbits(bits).view(bool)] = reach
         for batch in batches:
             words, ends = word_hashes(batch["text"], PUNCTUATION)
             seeds = window_hashes(words, SEED_WORDS)
@@ -82,10 +88,13 @@ def passages_with_seeds(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             new = np.ones(len(hits), bool)
             new[1:] = (np.diff(hits) > GAP) | (np.diff(owner) > 0)
             firsts = np.flatnonzero(new)
+            far = np.int64(1) << known[(seeds[hits] & mask).astype(np.int64)].astype(np.int64)
+            low = np.minimum.reduceat(hits - far, firsts) if len(hits) else hits
+            high = np.maximum.reduceat(hits + SEED_WORDS + far, firsts) if len(hits) else hits
             groups = list(zip(firsts, np.append(firsts[1:], len(hits)), strict=True)) if len(hits) else []
             spans = [
-                (max(hits[a] - MARGIN, ends[owner[a]]), min(hits[b - 1] + SEED_WORDS + MARGIN, ends[owner[a] + 1]))
-                for a, b in groups
+                (max(s, ends[owner[a]]), min(e, ends[owner[a] + 1]))
+                for s, e, a in zip(low, high, firsts, strict=True)
             ]
             rows = pa.array(owner[firsts], pa.int64())
             start = pa.array([int(s - ends[owner[a]]) for (s, _), (a, _) in zip(spans, groups, strict=True)], pa.int64())
@@ -135,7 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.mapInArrow(_item_words, schema).where(F.size("seeds") > 0)
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"]), "items")
     seeds = stored(rare_seeds(items), "seeds")
-    passages = passages_with_seeds(docs, seed_filter(seeds))
+    reaches = [r.reach for r in seeds.select("reach").distinct().collect()]
+    passages = passages_with_seeds(docs, {reach: seed_filter(seeds.where(F.col("reach") == reach)) for reach in reaches})
     passages = stored(passages.withColumn("passage", F.xxhash64("doc_id", "start", "words")), "passages")
 
     pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item").distinct()

@@ -71,6 +71,15 @@ def test_leaks_are_found_also_when_edited(spark):
     assert all(rows[i, i] == 1 for i in range(5))
 
 
+def test_long_items_with_a_shared_template_are_found(spark):
+    template = made_up_words(1, 400, 5000)
+    items = [(i, " ".join([*template[:200], f"own{i}", f"rare{i}", *template[200:]])) for i in range(5)]
+    fill = " ".join(made_up_words(2, 300, 10**6))
+    docs = spark.createDataFrame([(1, f"{fill} {items[3][1]} {fill}")], TEXTS)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.score) for r in found.collect()] == [(1, 3, 1.0)]
+
+
 def test_alignment_equals_the_full_table():
     draw = random.Random(3)
     for _ in range(50):

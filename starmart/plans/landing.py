@@ -10,7 +10,7 @@ All outputs are lazy DataFrames; the caller decides what to write and when.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from starmart.operators.dimensions import PRODUCT_ATTRS, USER_ATTRS, latest_by_k
 from starmart.operators.keys import number_in_order
 from starmart.plans.star import date_rows
 from starmart.sources.feeds import Feeds
+from starmart.storage import discard, side_by_side, stored
 
 
 @dataclass(frozen=True)
@@ -60,19 +61,33 @@ def upsert(
 class LandingLoad:
     """Landing ``batch`` of ``feeds`` checked and merged onto ``prior``.
 
-    With ``checkpoint`` the staged users and products and the checked carts and lines are written once to the
+    With ``store`` the staged users and products and the checked carts and lines are written once to the
     session's checkpoint folder, so the quarantine, the dimensions and the facts
     all read them instead of recomputing the joins, and a lost executor
-    recomputes nothing that came before.
+    recomputes nothing that came before. ``discard`` removes them after the load.
     """
 
     feeds: Feeds
     prior: Prior
     batch: int
-    checkpoint: bool = False
+    store: bool = False
+    tables: list[DataFrame] = field(default_factory=list)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if self.checkpoint else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.store:
+            return df
+        self.tables.append(stored(df, name))
+        return self.tables[-1]
+
+    def check(self) -> None:
+        """Stage and check the whole landing, before anything of it is written."""
+        side_by_side(lambda: self.staged_users, lambda: self.staged_products)
+        self.lines.schema
+
+    def discard(self) -> None:
+        """Remove what ``store`` wrote."""
+        discard(*self.tables)
+        self.tables.clear()
 
     @cached_property
     def checked_users(self) -> DataFrame:
@@ -84,12 +99,12 @@ class LandingLoad:
 
     @cached_property
     def staged_users(self) -> DataFrame:
-        return self._keep(latest_by_key(checks.kept(self.checked_users), "user_id", USER_ATTRS))
+        return self._keep(latest_by_key(checks.kept(self.checked_users), "user_id", USER_ATTRS), "staged-users")
 
     @cached_property
     def staged_products(self) -> DataFrame:
         latest = latest_by_key(checks.kept(self.checked_products), "product_id", PRODUCT_ATTRS)
-        return self._keep(latest.withColumn("price", to_money(F.col("price"))))
+        return self._keep(latest.withColumn("price", to_money(F.col("price"))), "staged-products")
 
     @cached_property
     def dim_users(self) -> DataFrame:
@@ -115,7 +130,7 @@ class LandingLoad:
             .withColumn("first_batch", F.lit(self.batch))
         )
         frame = checks.cart_frame(self.feeds.carts).withColumn("batch_seq", F.lit(self.batch))
-        return self._keep(checks.with_buyer_rule(frame, known))
+        return self._keep(checks.with_buyer_rule(frame, known), "checked-carts")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -123,7 +138,7 @@ class LandingLoad:
         prices = price_list(checks.kept(self.checked_products)).select(
             F.lit(self.batch).alias("batch_seq"), "product_id", "sale_price"
         )
-        return self._keep(checks.priced_lines(self.carts, prices))
+        return self._keep(checks.priced_lines(self.carts, prices), "checked-lines")
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -150,17 +165,14 @@ class LandingLoad:
         """Lines of kept carts with surrogate keys from the merged dimensions, numbered after the prior facts."""
         users = (self.dim_users if dim_users is None else dim_users).select("user_id", "user_key")
         products = (self.dim_products if dim_products is None else dim_products).select("product_id", "product_key")
-        kept = (
-            self.lines.where(F.size("_crules") == 0)
-            .join(checks.bad_line_carts(self.lines), "ord", "left_anti")
-            .join(users, "user_id")
-            .join(products, "product_id")
-        )
+        kept = self.lines.where(F.size("_crules") == 0).join(checks.bad_line_carts(self.lines), "ord", "left_anti")
         numbered = number_in_order(
             kept, "batch_seq", "ord", ["pos"], out="sales_key", start=self.prior.max_sales_key,
             bounds=self.feeds.carts.select(F.lit(self.batch).alias("batch_seq"), "ord"),
         )
-        return numbered.select(
+        # One buyer or product may have a large share of all sales; the rebalance lets Spark split them.
+        keyed = numbered.join(users.hint("rebalance"), "user_id").join(products.hint("rebalance"), "product_id")
+        return keyed.select(
             "sales_key",
             F.col("batch_seq").cast("int").alias("batch_id"),
             "user_key",

@@ -19,14 +19,17 @@ and never a path that it reads. Replaying a complete landing does nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.plans.backfill import backfill
 from starmart.plans.landing import LandingLoad, Prior
 from starmart.sources.feeds import Feeds
+from starmart.storage import side_by_side
 
 DIMENSIONS = ("dim_users", "dim_products", "dim_date")
 STAR = (*DIMENSIONS, "fact_sales")
@@ -83,9 +86,17 @@ class Warehouse:
         """Ids of complete landings, ascending (a handful of small numbers)."""
         return sorted(r.batch_id for r in self.landings().select("batch_id").collect())
 
+    def schema(self, table: str) -> schemas.StructType:
+        """The stored columns of a table, its landing included."""
+        if table == LANDINGS:
+            return LANDING_ROW
+        fields = [f for f in schemas.STAR_TABLES[table].fields if f.name != "batch_id"]
+        return schemas.StructType([*fields, schemas.StructField("batch_id", schemas.IntegerType())])
+
     def snapshot(self, table: str, batch: int) -> DataFrame:
-        schema = schemas.STAR_TABLES[table]
-        return self.spark.read.schema(schema).parquet(self.path(table, batch)).select(*schema.fieldNames())
+        """A dimension as of landing ``batch``, empty if nothing had been loaded into it."""
+        rows = self.spark.read.schema(self.schema(table)).parquet(self.path(table)).where(F.col("batch_id") == batch)
+        return rows.select(*schemas.STAR_TABLES[table].fieldNames())
 
     def dimension(self, table: str) -> DataFrame:
         """A dimension as of the latest complete landing."""
@@ -129,20 +140,30 @@ class Warehouse:
 
     def write_landing(self, load: LandingLoad, raw: Feeds) -> None:
         """Write a checked landing: quarantine, dimension snapshots, facts, then its completion row."""
-        batch = load.batch
-        load.violations.write.mode("overwrite").parquet(self.path("violations", batch))
-        violations = self.spark.read.schema(schemas.VIOLATIONS).parquet(self.path("violations", batch))
-        for feed, attr in FEEDS.items():
-            rules = (
-                violations.where(F.col("table_name") == feed)
-                .groupBy("ord")
-                .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-            )
-            getattr(raw, attr).join(rules, "ord").write.mode("overwrite").parquet(self.path(f"set_aside_{feed}", batch))
-        for name in DIMENSIONS:
-            getattr(load, name).write.mode("overwrite").parquet(self.path(name, batch))
-        facts = load.facts(self.snapshot("dim_users", batch), self.snapshot("dim_products", batch))
-        self.append_facts(facts, batch, load.prior)
+        load.check()
+        side_by_side(
+            partial(self._write_quarantine, load, raw),
+            *[partial(self._write, getattr(load, name), name, load.batch) for name in DIMENSIONS],
+        )
+        facts = load.facts(self.snapshot("dim_users", load.batch), self.snapshot("dim_products", load.batch))
+        self.append_facts(facts, load.batch, load.prior)
+        load.discard()
+
+    def _write(self, df: DataFrame, table: str, batch: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(table, batch))
+
+    def _write_quarantine(self, load: LandingLoad, raw: Feeds) -> None:
+        """The landing's violations, and the offending rows of each feed beside their rules."""
+        self._write(load.violations, "violations", load.batch)
+        violations = self.spark.read.schema(schemas.VIOLATIONS).parquet(self.path("violations", load.batch))
+        rules = violations.groupBy("table_name", "ord").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+        side_by_side(
+            *[
+                partial(self._write, getattr(raw, attr).join(rules.where(F.col("table_name") == feed).drop("table_name"), "ord"),
+                        f"set_aside_{feed}", load.batch)
+                for feed, attr in FEEDS.items()
+            ]
+        )
 
     def append_facts(self, facts: DataFrame, batch: int, prior: Prior) -> None:
         """Append a landing's facts, then its completion row (counts and largest keys)."""
@@ -174,7 +195,7 @@ class Warehouse:
             return False
         prior = self.prior(done[-1])
         feeds = raw.landing(batch)
-        load = LandingLoad(feeds, prior, batch, checkpoint=True)
+        load = LandingLoad(feeds, prior, batch, store=True)
         self.write_landing(load, feeds)
         return True
 
@@ -188,7 +209,7 @@ class Warehouse:
             return False
         latest = self.prior(done[-1])
         then = replace(self.prior(max(b for b in done if b < landing)), max_sales_key=latest.max_sales_key)
-        load = LandingLoad(raw.landing(landing), then, batch, checkpoint=True)
+        load = LandingLoad(raw.landing(landing), then, batch, store=True)
         for name in DIMENSIONS:
             getattr(latest, name).write.mode("overwrite").parquet(self.path(name, batch))
         self.append_facts(load.facts(latest.dim_users, latest.dim_products), batch, latest)
@@ -203,7 +224,7 @@ class Warehouse:
         if batch in done:
             return None
         feeds = raw.landing(batch)
-        load = LandingLoad(feeds, self.prior(done[-1]), batch, checkpoint=True)
+        load = LandingLoad(feeds, self.prior(done[-1]), batch, store=True)
         if load.violations.isEmpty():
             self.write_landing(load, feeds)
             return None
@@ -223,12 +244,16 @@ def landing_ids(feeds: Feeds) -> list[int]:
 
 
 def load_all(warehouse: Warehouse, feeds: Feeds) -> Warehouse:
-    """Create the tables if absent, then load every landing not yet complete, in order.
+    """Create the tables if absent, then load every landing not yet complete.
 
-    After a stop this resumes at the first incomplete landing.
+    An empty warehouse gets all landings at once. One that has some gets the others in order, and
+    after a stop resumes at the first incomplete landing.
     """
     warehouse.create()
-    for batch in landing_ids(feeds):
+    landings = landing_ids(feeds)
+    if landings and warehouse.completed() == [0]:
+        backfill(warehouse, feeds, landings)
+    for batch in landings:
         warehouse.load(feeds, batch)
     return warehouse
 

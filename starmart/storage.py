@@ -1,13 +1,19 @@
-"""Intermediate tables on the storage that all executors share."""
+"""Intermediate tables on the storage that all executors share, and Spark jobs that run side by side."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output under the session's checkpoint folder.
@@ -29,4 +35,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back, so later steps neither recompute it nor need its executors."""
     path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind tables that ``stored`` returned, once nothing will read them again."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def side_by_side(*jobs: Callable[[], object]) -> None:
+    """Run a handful of independent Spark jobs at once, so that small ones share the cluster; the first failure is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job in [pool.submit(inheritable_thread_target(job)) for job in jobs]:
+            job.result()

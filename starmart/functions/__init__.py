@@ -2,7 +2,7 @@
 
 from starmart.functions.dates import date_key, date_prefix, full_date, is_iso_date
 from starmart.functions.money import fits_money, line_total, to_money
-from starmart.functions.text import greeting_message
+from starmart.functions.text import greeting_message, whole_json
 
 __all__ = [
     "date_key",
@@ -13,4 +13,5 @@ __all__ = [
     "line_total",
     "to_money",
     "greeting_message",
+    "whole_json",
 ]

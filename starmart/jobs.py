@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 from starmart.operators import checks, quality, reports, staging
 from starmart.operators.dimensions import PRODUCT_ATTRS, USER_ATTRS, changes_per_landing, snapshot_history
 from starmart.functions import to_money
+from starmart.plans.delivery import ReportingCopy
+from starmart.plans.recovery import recover_carts
 from starmart.plans.star import Star, build_star
 from starmart.plans.warehouse import Warehouse, landing_ids, load_all, refresh, sales_view
-from starmart.storage import scratch_folder
+from starmart.storage import scratch_folder, stored
 from starmart import schemas
 from starmart.sources import api, exports, roster
 from starmart.sources.feeds import Feeds, read_feeds, table_path
-from starmart.streaming.loader import DailyRevenue, StreamLoader, land_in_order
+from starmart.streaming.loader import (
+    FEED_SCHEMAS,
+    CategoryRevenue,
+    DailyRevenue,
+    DerivedTable,
+    StreamLoader,
+    WaitingCarts,
+    land_in_order,
+)
 
 # Landing used by the single-landing staging jobs, and the snapshot landing of the as-of jobs.
 STAGED_LANDING = 5
@@ -75,9 +85,9 @@ def dimension_snapshots(spark: SparkSession, folder: str, table: str) -> DataFra
         kept = star.kept_products.withColumn("price", to_money(F.col("price")))
         keys, key, attrs = star.dim_products.select("product_key", "product_id"), "product_id", PRODUCT_ATTRS
     out = f"{scratch_folder(spark, table)}/{table}"
-    history = snapshot_history(kept, keys, key, attrs, landing_ids(feeds)[-1])
+    history = snapshot_history(kept, keys, key, attrs, max(landing_ids(feeds), default=0))
     history.write.partitionBy("snapshot").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(schemas.StructType([*schemas.STAR_TABLES[table], schemas.StructField("snapshot", schemas.IntegerType())])).parquet(out)
 
 
 def _as_of(spark: SparkSession, folder: str, table: str, k: int | None) -> DataFrame:
@@ -395,6 +405,26 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(target, feeds).facts()
 
 
+def recover_set_aside_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landings, then the carts that only lacked a buyer whom a later landing brought; the lines recovered."""
+    warehouse, feeds = _loaded(spark, folder, "recover_set_aside_carts")
+    recover_carts(warehouse, feeds)
+    if recover_carts(warehouse, feeds):
+        raise RuntimeError("carts were recovered twice")
+    return warehouse.recovered()
+
+
+def deliver_star_changes(spark: SparkSession, folder: str, k: int = AS_OF_LANDING) -> DataFrame:
+    """Bring a reporting copy that has the star after landing k up to the last landing; the rows delivered."""
+    warehouse, _ = _loaded(spark, folder, "deliver_star_changes")
+    copy = ReportingCopy(spark, f"{warehouse.root}/reporting_copy")
+    copy.deliver(warehouse, k)
+    changes = copy.deliver(warehouse)
+    if not copy.deliver(warehouse).isEmpty():
+        raise RuntimeError("a second delivery brought rows")
+    return changes
+
+
 def replay_landing(spark: SparkSession, folder: str, k: int = RUN_LANDING) -> DataFrame:
     """Fact count and revenue after a replay of landing k, a reload of it under a new id, and a refresh."""
     warehouse, feeds = _loaded(spark, folder, "replay_landing")
@@ -438,6 +468,11 @@ def load_landings_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Stored API responses and the crew roster.
+def api_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each API endpoint was down: every unbroken run of failed requests, its length and the recovery."""
+    return api.response_outages(_responses(spark, folder))
+
+
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.API_RESPONSES).parquet(table_path(folder, "api_responses"))
 
@@ -497,14 +532,14 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 def fetch_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every request of the stored-response table again over HTTP and land the bodies once.
 
-    Each request (seq, endpoint, url) is fetched with a 30 second timeout in
-    parallel tasks; the responses are written once and read back, so later
+    Each distinct address is fetched with a 30 second timeout in
+    parallel tasks, however often it was requested; the responses are written once and read back, so later
     actions never fetch again. Without network every row records its transport error.
     """
     requests = _responses(spark, folder).select("seq", "endpoint", "url")
-    landed = scratch_folder(spark, "fetch_payloads")
-    api.fetch(requests, partitions=spark.sparkContext.defaultParallelism).write.parquet(landed)
-    return spark.read.schema(schemas.API_RESPONSES).parquet(landed)
+    addresses = requests.groupBy("url").agg(F.min("seq").alias("seq"), F.min("endpoint").alias("endpoint"))
+    landed = stored(api.fetch(addresses, partitions=spark.sparkContext.defaultParallelism), "fetch_payloads")
+    return requests.join(landed.drop("seq", "endpoint").hint("rebalance"), "url").select(*schemas.API_RESPONSES.fieldNames())
 
 
 def _roster(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -550,7 +585,7 @@ def _stream(
     name: str,
     streamed: tuple[str, ...],
     others_empty: bool = False,
-    daily: bool = False,
+    derived: type[DerivedTable] | None = None,
 ) -> tuple[Warehouse, str]:
     feeds = read_feeds(spark, folder)
     base = scratch_folder(spark, name)
@@ -559,7 +594,7 @@ def _stream(
     ids = landing_ids(feeds)
     for wave in ([k for k in ids if k <= STREAM_FIRST_WAVE], [k for k in ids if k > STREAM_FIRST_WAVE]):
         land_in_order(feeds, zone, wave)
-        hook = DailyRevenue(warehouse, f"{base}/daily_revenue") if daily else None
+        hook = derived(warehouse, f"{base}/derived") if derived else None
         StreamLoader(
             spark, zone, work, warehouse, streamed, others_empty, STREAM_FILES_PER_TRIGGER, hook
         ).run()
@@ -586,8 +621,20 @@ def stream_product_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue kept current as carts stream in; its latest snapshot."""
-    warehouse, base = _stream(spark, folder, "stream_daily_revenue", ("raw_carts",), daily=True)
-    return DailyRevenue(warehouse, f"{base}/daily_revenue").snapshot(warehouse.completed()[-1])
+    warehouse, base = _stream(spark, folder, "stream_daily_revenue", ("raw_carts",), derived=DailyRevenue)
+    return DailyRevenue(warehouse, f"{base}/derived").snapshot(warehouse.completed()[-1])
+
+
+def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds streamed; revenue per category after every landing, a product's past sales under its current category."""
+    warehouse, base = _stream(spark, folder, "stream_category_revenue", tuple(FEED_SCHEMAS), derived=CategoryRevenue)
+    return CategoryRevenue(warehouse, f"{base}/derived").table()
+
+
+def stream_carts_awaiting_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds streamed; every cart that waited for its buyer, and the landing that released it."""
+    warehouse, base = _stream(spark, folder, "stream_carts_awaiting_buyers", tuple(FEED_SCHEMAS), derived=WaitingCarts)
+    return WaitingCarts(warehouse, f"{base}/derived").table()
 
 
 def stream_landing_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,10 +79,10 @@ class LandingLoad:
         self.tables.append(stored(df, name))
         return self.tables[-1]
 
-    def check(self) -> None:
-        """Stage and check the whole landing, before anything of it is written."""
-        side_by_side(lambda: self.staged_users, lambda: self.staged_products)
-        self.lines.schema
+    def check(self) -> DataFrame:
+        """The landing's lines, once all of it is staged and checked."""
+        side_by_side(self.feeds.users.sparkSession, lambda: self.staged_users, lambda: self.staged_products)
+        return self.lines
 
     def discard(self) -> None:
         """Remove what ``store`` wrote."""

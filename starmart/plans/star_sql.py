@@ -411,3 +411,41 @@ SET_ASIDE_PRODUCTS = STAR_CTES + """
 SELECT p.ord, p.batch_seq, p.id AS product_id, p.title, p.category, p.price, v.rules
 FROM raw_products p JOIN (SELECT ord, list_sort(list(DISTINCT rule)) AS rules FROM violations
                           WHERE table_name = 'raw_products' GROUP BY ord) v USING (ord)"""
+
+# Carts that only lacked their buyer, once a later landing has brought the buyer.
+RECOVERED_CARTS = STAR_CTES + """
+SELECT c.ord, CAST(lr.pos AS INTEGER) AS line_pos, c.cart_id, c.batch_seq, u.first_batch AS recovered_in, c.user_id,
+       lr.product_id, CAST(strftime(c.full_date, '%Y%m%d') AS INTEGER) AS date_key, lr.quantity,
+       CAST(lr.amount AS DECIMAL(10, 2)) AS total_price
+FROM carts c JOIN line_rules lr USING (ord) JOIN dim_users u ON u.user_id = c.user_id
+WHERE c.ord IN (SELECT ord FROM cart_violations GROUP BY ord HAVING min(rule) = 'unknown_user' AND max(rule) = 'unknown_user')"""
+
+# What the final star has beyond the star after landing 6. Facts and dates are only added, in the order of landings.
+STAR_CHANGES = STAR_CTES + f"""
+, old_users AS ({DIM_USERS_AS_OF_LANDING}), old_products AS ({DIM_PRODUCTS_AS_OF_LANDING})
+SELECT 'dim_users' AS table_name, n.user_key AS row_key, CASE WHEN o.user_key IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM dim_users n LEFT JOIN old_users o USING (user_key)
+WHERE o.user_key IS NULL OR (n.email, n.username, n.city) IS DISTINCT FROM (o.email, o.username, o.city)
+UNION ALL SELECT 'dim_products', n.product_key, CASE WHEN o.product_key IS NULL THEN 'insert' ELSE 'update' END
+FROM dim_products n LEFT JOIN old_products o USING (product_key)
+WHERE o.product_key IS NULL OR (n.title, n.category, n.price) IS DISTINCT FROM (o.title, o.category, o.price)
+UNION ALL SELECT 'dim_date', date_key, 'insert' FROM dim_date
+WHERE full_date NOT IN (SELECT full_date FROM kept_carts WHERE batch_seq <= 6)
+UNION ALL SELECT 'fact_sales', sales_key, 'insert' FROM fact_sales WHERE batch_id > 6"""
+
+# Carts that only lack a known buyer, and the landing that brings the buyer.
+WAITING_CARTS = STAR_CTES + """
+SELECT c.ord, c.cart_id, c.batch_seq, c.user_id, u.first_batch AS released_in
+FROM carts c LEFT JOIN dim_users u ON u.user_id = c.user_id
+WHERE c.ord IN (SELECT ord FROM cart_violations GROUP BY ord HAVING min(rule) = 'unknown_user' AND max(rule) = 'unknown_user')"""
+
+# Revenue per category after every landing, under the categories that products have by then.
+CATEGORY_REVENUE_BY_LANDING = STAR_CTES + f"""
+, landings AS (SELECT batch_seq FROM raw_users UNION SELECT batch_seq FROM raw_products UNION SELECT batch_seq FROM raw_carts),
+named AS (
+  SELECT l.batch_seq, p.product_id, p.category
+  FROM landings l JOIN kept_products p ON p.batch_seq <= l.batch_seq
+  QUALIFY row_number() OVER (PARTITION BY l.batch_seq, p.product_id ORDER BY p.batch_seq DESC, p.ord DESC) = 1)
+SELECT n.batch_seq, n.category, {REVENUE} AS revenue, {UNITS} AS units
+FROM named n JOIN fact_sales f ON f.product_id = n.product_id AND f.batch_id <= n.batch_seq
+GROUP BY n.batch_seq, n.category"""

@@ -7,6 +7,8 @@ Layout under a warehouse folder:
 - ``fact_sales/batch_id=N``: the facts landing N appended.
 - ``violations/batch_id=N`` and ``set_aside_<feed>/batch_id=N``: the landing's
   quarantine, every broken rule and the offending raw rows beside their rules.
+- ``recovered_sales/batch_id=-N``: the lines of set-aside carts that were loaded after
+  landing N, whose facts and new dates have that batch id too (``starmart.plans.recovery``).
 - ``landings/batch_id=N``: one row written last, when landing N is complete.
 
 A landing is visible only once its row in ``landings`` exists: readers take
@@ -34,6 +36,7 @@ from starmart.storage import side_by_side
 DIMENSIONS = ("dim_users", "dim_products", "dim_date")
 STAR = (*DIMENSIONS, "fact_sales")
 LANDINGS = "landings"
+RECOVERED = "recovered_sales"
 FEEDS = {"raw_users": "users", "raw_products": "products", "raw_carts": "carts"}
 RAW_SCHEMAS = {"raw_users": schemas.RAW_USERS, "raw_products": schemas.RAW_PRODUCTS, "raw_carts": schemas.RAW_CARTS}
 LANDING_LOG = schemas.StructType(
@@ -45,6 +48,20 @@ LANDING_LOG = schemas.StructType(
         schemas.StructField("max_sales_key", schemas.LongType()),
     ]
 )
+RECOVERED_SALES = schemas.StructType(
+    [
+        schemas.StructField("ord", schemas.LongType()),
+        schemas.StructField("line_pos", schemas.IntegerType()),
+        schemas.StructField("cart_id", schemas.LongType()),
+        schemas.StructField("batch_seq", schemas.IntegerType()),
+        schemas.StructField("recovered_in", schemas.IntegerType()),
+        schemas.StructField("user_id", schemas.LongType()),
+        schemas.StructField("product_id", schemas.LongType()),
+        schemas.StructField("date_key", schemas.IntegerType()),
+        schemas.StructField("quantity", schemas.IntegerType()),
+        schemas.StructField("total_price", schemas.MONEY),
+    ]
+)
 LANDING_ROW = schemas.StructType([*LANDING_LOG.fields, schemas.StructField("batch_id", schemas.IntegerType())])
 
 
@@ -74,6 +91,8 @@ class Warehouse:
             if not _exists(self.spark, self.path(name, 0)):
                 empty = self.spark.createDataFrame([], schemas.STAR_TABLES[name])
                 empty.drop("batch_id").write.mode("ignore").parquet(self.path(name, 0))
+        if not _exists(self.spark, self.path(RECOVERED, 0)):
+            self.spark.createDataFrame([], RECOVERED_SALES).write.mode("ignore").parquet(self.path(RECOVERED, 0))
         if not _exists(self.spark, self.path(LANDINGS, 0)):
             log = self.spark.createDataFrame([(0, None, 0, 0, 0)], LANDING_LOG)
             log.write.mode("ignore").parquet(self.path(LANDINGS, 0))
@@ -95,30 +114,41 @@ class Warehouse:
 
     def snapshot(self, table: str, batch: int) -> DataFrame:
         """A dimension as of landing ``batch``, empty if nothing had been loaded into it."""
-        rows = self.spark.read.schema(self.schema(table)).parquet(self.path(table)).where(F.col("batch_id") == batch)
+        batches = [batch]
+        if table == "dim_date" and -batch in self.completed():
+            batches.append(-batch)  # dates of carts recovered since
+        rows = self.spark.read.schema(self.schema(table)).parquet(self.path(table)).where(F.col("batch_id").isin(batches))
         return rows.select(*schemas.STAR_TABLES[table].fieldNames())
 
     def dimension(self, table: str) -> DataFrame:
         """A dimension as of the latest complete landing."""
         return self.snapshot(table, self.completed()[-1])
 
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """Rows of complete landings only; an unfinished landing's files are ignored."""
+        # The complete-landing list has one row per landing: a bounded broadcast.
+        return rows.join(F.broadcast(self.landings().select("batch_id")), "batch_id", "left_semi")
+
     def facts(self) -> DataFrame:
-        """Facts of complete landings only; an unfinished landing's files are ignored."""
-        done = self.landings().select("batch_id")
+        """Facts of complete landings."""
         facts = self.spark.read.schema(schemas.FACT_SALES).parquet(self.path("fact_sales"))
-        # The complete-landing list has one row per landing: a bounded broadcast.
-        return facts.join(F.broadcast(done), "batch_id", "left_semi").select(*schemas.FACT_SALES.fieldNames())
+        return self._complete(facts).select(*schemas.FACT_SALES.fieldNames())
+
+    def recovered(self) -> DataFrame:
+        """The lines of carts that were set aside and later loaded."""
+        rows = self.spark.read.schema(schemas.StructType([*RECOVERED_SALES, LANDING_ROW["batch_id"]])).parquet(self.path(RECOVERED))
+        return self._complete(rows).select(*RECOVERED_SALES.fieldNames())
 
     def set_aside(self, feed: str) -> DataFrame:
-        """The raw rows of ``feed`` set aside by complete landings, each with its sorted ``rules``."""
+        """The raw rows of ``feed`` that complete landings set aside and that still wait, each with its sorted ``rules``."""
         raw = RAW_SCHEMAS[feed]
         schema = schemas.StructType(
             [*raw.fields, schemas.StructField("rules", schemas.ArrayType(schemas.StringType()))]
         ).add("batch_id", schemas.IntegerType())
-        rows = self.spark.read.schema(schema).parquet(self.path(f"set_aside_{feed}"))
-        done = self.landings().select("batch_id")
-        # The complete-landing list has one row per landing: a bounded broadcast.
-        return rows.join(F.broadcast(done), "batch_id", "left_semi").select(*raw.fieldNames(), "rules")
+        rows = self._complete(self.spark.read.schema(schema).parquet(self.path(f"set_aside_{feed}")))
+        if feed == "raw_carts":
+            rows = rows.join(self.recovered().select("ord"), "ord", "left_anti")
+        return rows.select(*raw.fieldNames(), "rules")
 
     def violations(self) -> DataFrame:
         """Every rule broken by a row of a complete landing."""
@@ -128,7 +158,8 @@ class Warehouse:
 
     def prior(self, batch: int) -> Prior:
         """The star after landing ``batch`` with its largest keys, read from the landing's log row."""
-        top = self.landings().where(F.col("batch_id") == batch).first()
+        top = self.landings().where(F.abs("batch_id") == batch)
+        top = top.agg(*[F.max(c).alias(c) for c in ("max_user_key", "max_product_key", "max_sales_key")]).first()
         return Prior(
             self.snapshot("dim_users", batch),
             self.snapshot("dim_products", batch),
@@ -142,6 +173,7 @@ class Warehouse:
         """Write a checked landing: quarantine, dimension snapshots, facts, then its completion row."""
         load.check()
         side_by_side(
+            self.spark,
             partial(self._write_quarantine, load, raw),
             *[partial(self._write, getattr(load, name), name, load.batch) for name in DIMENSIONS],
         )
@@ -158,6 +190,7 @@ class Warehouse:
         violations = self.spark.read.schema(schemas.VIOLATIONS).parquet(self.path("violations", load.batch))
         rules = violations.groupBy("table_name", "ord").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
         side_by_side(
+            self.spark,
             *[
                 partial(self._write, getattr(raw, attr).join(rules.where(F.col("table_name") == feed).drop("table_name"), "ord"),
                         f"set_aside_{feed}", load.batch)

@@ -15,6 +15,16 @@ SELECT * FROM (
   FROM api_responses)
 WHERE reason IS NOT NULL"""
 
+API_OUTAGES = f"""
+WITH requests AS (
+  SELECT r.seq, r.endpoint, fetched_at, f.seq IS NOT NULL AS failed,
+         count(*) FILTER (WHERE f.seq IS NULL) OVER (PARTITION BY r.endpoint ORDER BY fetched_at, r.seq) AS successes
+  FROM api_responses r LEFT JOIN ({API_RESPONSE_FAILURES}) f ON f.seq = r.seq),
+recoveries AS (SELECT endpoint, successes, fetched_at AS recovered_at FROM requests WHERE NOT failed)
+SELECT r.endpoint, min_by(r.seq, (r.fetched_at, r.seq)) AS first_seq, min(fetched_at) AS started_at, count(*) AS failures, min(recovered_at) AS recovered_at
+FROM requests r LEFT JOIN recoveries n ON n.endpoint = r.endpoint AND n.successes = r.successes + 1
+WHERE failed GROUP BY r.endpoint, r.successes"""
+
 API_ELEMENTS = """
 WITH usable AS (
   SELECT seq, endpoint, body FROM api_responses

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import greeting_message
+from starmart.functions import greeting_message, whole_json
 
 PEOPLE = "array<struct<craft:string,name:string>>"
 
 
 def envelopes(responses: DataFrame) -> DataFrame:
     """Per fetch: seq, used_fallback, and the body's number and people when it did not fire."""
-    body = F.when(F.col("status") == 200, F.try_parse_json(F.col("body")))
+    body = F.when(F.col("status") == 200, whole_json(F.col("body")))
     number = F.try_variant_get(body, "$.number", "int")
     people = F.try_variant_get(body, "$.people", PEOPLE)
     decoded = responses.select("seq", number.alias("number"), people.alias("people"))

@@ -48,8 +48,8 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def side_by_side(*jobs: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Run a handful of independent Spark jobs at once, so that small ones share the cluster; the first failure is raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        for job in [pool.submit(inheritable_thread_target(job)) for job in jobs]:
+        for job in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
             job.result()

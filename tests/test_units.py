@@ -15,6 +15,7 @@ from starmart.functions import date_key, full_date, line_total, to_money
 from starmart.operators.keys import number_in_order
 from starmart.operators.reports import line_value_by_category
 from starmart.sources import api, exports, roster
+from starmart import jobs, schemas
 
 
 def test_keys_equal_a_global_row_number_whatever_the_partitioning(spark):
@@ -155,3 +156,37 @@ def test_line_value_spread_equals_a_brute_force_per_category(spark):
         else:
             want = statistics.stdev(float(x) for x in xs)
             assert abs(r.stddev_line_value - want) <= 1e-9 * max(1.0, want)
+
+
+def test_text_after_a_json_value_makes_a_response_fail(spark):
+    # Made-up bodies, most of them deliberately broken.
+    good = ['[{"id": 1}]', "[]", ' [ {"id": 2, "title": "],\\"end of text"} ] \n']
+    broken = ['[{"id": 1}] trailing', '[{"id": 1}][{"id": 2}]', '[{"id": 1}]]', "[1], 2", "[", "", " ", "{}", "1", None]
+    when = dt.datetime(2024, 1, 1)
+    rows = [(i, "/users", "u", 200, when, body, None) for i, body in enumerate(good + broken)]
+    responses = spark.createDataFrame(rows, api.FETCHED)
+    failed = {r.seq: r.reason for r in api.response_failures(responses).collect()}
+    assert failed == {i: "not_json_array" for i in range(len(good), len(rows))}
+    assert sorted(r.id for r in api.scan_users(responses).collect()) == [1, 2]
+
+
+def test_text_after_a_roster_envelope_fires_the_fallback(spark):
+    # Made-up rosters.
+    envelope = json.dumps({"message": "success", "number": 1, "people": [{"craft": "Kite", "name": "Ann"}]})
+    rows = [(i, dt.datetime(2024, 1, 1), 200, body) for i, body in enumerate([envelope, envelope + " x", envelope + envelope])]
+    found = roster.envelopes(spark.createDataFrame(rows, "seq long, fetched_at timestamp_ntz, status int, body string"))
+    assert {r.seq: r.used_fallback for r in found.collect()} == {0: False, 1: True, 2: True}
+
+
+def test_csv_keeps_texts_that_read_like_the_null_mark(spark, scratch_dir):
+    rows = [(i, text) for i, text in enumerate([None, "\\N", "\\\\N", "N", "\\", "", "x\\N", "\\N\n"])]
+    df = spark.createDataFrame(rows, "i long, text string")
+    exports.write_csv(df, f"{scratch_dir}/csv")
+    assert sorted(map(tuple, exports.read_csv(spark, f"{scratch_dir}/csv", df.schema).collect())) == rows
+
+
+def test_empty_feeds_give_an_empty_star(spark, scratch_dir):
+    for name, schema in (("raw_users", schemas.RAW_USERS), ("raw_products", schemas.RAW_PRODUCTS), ("raw_carts", schemas.RAW_CARTS)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.build_dim_users, jobs.build_dim_products, jobs.load_landings, jobs.recover_set_aside_carts):
+        assert job(spark, scratch_dir).count() == 0

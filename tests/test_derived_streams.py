@@ -31,17 +31,15 @@ def test_state_goes_on_after_a_stop(loaded, scratch_dir, monkeypatch, derived, s
     folder, warehouse = loaded
     derived(warehouse, scratch_dir)(4)
     stopped = derived(warehouse, scratch_dir)
-    with monkeypatch.context() as patch:  # a stop halfway through landing 5
-        patch.setattr(derived, "MARK", "none")
-        write, paths = derived.path, []
+    path = derived.path
 
-        def path(self, part, k=None):
-            paths.append(part)
-            if part == ("categories" if derived is CategoryRevenue else "waiting") and k == 5:
-                raise RuntimeError("stopped")
-            return write(self, part, k)
+    def stop_in_landing_5(self, part, k=None):
+        if part == self.MARK and k == 5:
+            raise RuntimeError("stopped")
+        return path(self, part, k)
 
-        patch.setattr(derived, "path", path)
+    with monkeypatch.context() as patch:
+        patch.setattr(derived, "path", stop_in_landing_5)
         with pytest.raises(RuntimeError, match="stopped"):
             stopped(12)
     derived(warehouse, scratch_dir)(12)

@@ -35,12 +35,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import read_table
+from starmart.llm.text_batches import cut_by_bytes
 from starmart.llm.word_hashes import long_lists, mixed, window_hashes, word_hashes
-from starmart.storage import stored
+from starmart.storage import discard, stored
 
 SHINGLE_WORDS = 3
 #: Sets link when 100 * intersection >= percent * union.
@@ -81,7 +82,7 @@ def _blocks(members: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray
 
 def _sets(batches: Iterator[pa.RecordBatch], whole: bool, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Id, size and name of each text's set, with the names of its blocks or its ``whole`` members."""
-    for batch in batches:
+    for batch in cut_by_bytes(batches):
         words, ends = word_hashes(batch["text"])
         windows = window_hashes(words, width).view(np.int64)
         sets = []
@@ -232,19 +233,24 @@ def group_texts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERC
 
     ``percent`` is from 50 to 100.
     """
-    rows = stored(_text_sets(docs, False, width, percent), "sets")
-    ids = stored(rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id")), "ids")
-    blocks = rows.where("n > 0").groupBy("name").agg(F.first("members").alias("blocks"))
-    lists = blocks.select(F.lit(b"").alias("of"), F.explode("blocks").alias("member"), "name")
-    shared = lists.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
-    lists = stored(lists.join(shared, "member", "left_semi"), "lists")
-    near = stored(ids.join(lists, "name", "left_semi"), "near")
+    texts = stored(_text_sets(docs, False, width, percent), "sets")
+    rows = stored(texts.select("doc_id", "n", "name"), "rows")
+    # Equal sets are one from here on, with a short number of its own, since the index repeats it for every block.
+    ids = texts.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("members").alias("blocks"))
+    ids = stored(ids.withColumn("number", F.monotonically_increasing_id()), "ids")
+    discard(texts)
+    company = F.count("*").over(Window.partitionBy("member"))
+    lists = ids.select(F.explode("blocks").alias("member"), F.col("number").alias("name")).withColumn("company", company)
+    lists = stored(lists.where("company > 1").select(F.lit(0).cast("long").alias("of"), "member", "name"), "lists")
+    named = stored(ids.drop("blocks"), "named")
+    discard(ids)
+    near = stored(named.join(lists.select(F.col("name").alias("number")), "number", "left_semi"), "near")
     sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), True, width, percent)
-    sets = sets.select("name", "members").join(near, "name", "left_semi").dropDuplicates(["name"])
+    sets = sets.join(near, "name").select(F.col("number").alias("name"), "members").dropDuplicates(["name"])
     sets = stored(sets, "members")
     found = link_sets(lists, sets, percent)
 
-    named = ids.join(found, "name", "left")
+    named = named.join(found.withColumnRenamed("name", "number"), "number", "left")
     least = named.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     named = named.join(least, "component", "left").select("name", F.coalesce("least", "id").alias("component_id"))
     return rows.join(stored(named, "named"), "name", "left").select(

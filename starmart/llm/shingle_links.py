@@ -128,7 +128,6 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Members that few other sets differ in come first; the order matters for speed alone.
     """
-    pairs = stored(pairs, "pairs")
     # Only leaders meet the pairs, and all three uses of ``sets`` read the same columns by name, so that they share one shuffle.
     leaders = sets.join(pairs.select(F.col("leader").alias("name")).distinct(), "name", "left_semi")
     theirs = leaders.select(F.col("name").alias("leader"), F.col("members").alias("theirs"))
@@ -198,7 +197,9 @@ def _open_lists(compared: DataFrame, found: DataFrame, percent: int) -> DataFram
     fits = F.expr("a.of = b.of and a.member = b.member and a.need <= b.reach and b.need <= a.reach")
     apart = F.expr("a.low != b.low or a.high != b.high or a.low != a.high")
     open_blocks = a.join(b, fits & apart, "left_semi")
-    return stored(rows.join(open_blocks, [*key, "need", "reach"], "left_semi"), "open")
+    left = stored(rows.join(open_blocks, [*key, "need", "reach"], "left_semi"), "open")
+    discard(rows)
+    return left
 
 
 def _pairs_left(lists: DataFrame) -> DataFrame:
@@ -211,12 +212,13 @@ def _pairs_left(lists: DataFrame) -> DataFrame:
 def link_sets(lists: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(name, component) of the sets that link with another, among those that ``lists`` (of, member, name) bring together.
 
-    ``sets`` has the name and members of every set in the lists.
+    ``sets`` has the name and members of every set in the lists. The lists are a stored table, removed once it is read.
     """
     links = None
     for level in range(LEVELS + 1):
-        pairs = _with_leaders(lists) if level < LEVELS else _pairs_left(lists)
+        pairs = stored(_with_leaders(lists) if level < LEVELS else _pairs_left(lists), "pairs")
         compared = stored(_compare(pairs, sets, percent), "compared")
+        discard(pairs, lists)
         new = compared.where("linked").select(F.col("name").alias("a"), F.col("leader").alias("b"))
         links = new if links is None else links.union(new)
         found = components(links)
@@ -245,10 +247,11 @@ def group_texts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERC
     named = stored(ids.drop("blocks"), "named")
     discard(ids)
     near = stored(named.join(lists.select(F.col("name").alias("number")), "number", "left_semi"), "near")
-    sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), True, width, percent)
-    sets = sets.join(near, "name").select(F.col("number").alias("name"), "members").dropDuplicates(["name"])
-    sets = stored(sets, "members")
+    # Grouped first, so that tasks send each set once, and by name like the join, so that members are shuffled only once.
+    sets = _text_sets(docs, True, width, percent).where("n > 0").groupBy("name").agg(F.first("members").alias("members"))
+    sets = stored(sets.join(near, "name").select(F.col("number").alias("name"), "members"), "members")
     found = link_sets(lists, sets, percent)
+    discard(sets)
 
     named = named.join(found.withColumnRenamed("name", "number"), "number", "left")
     least = named.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))

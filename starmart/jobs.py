@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks, quality, reports, staging
 from starmart.operators.dimensions import PRODUCT_ATTRS, USER_ATTRS, changes_per_landing, snapshot_history
-from starmart.functions import to_money
+from starmart.functions import date_key, to_money
 from starmart.plans.delivery import ReportingCopy
 from starmart.plans.recovery import recover_carts
 from starmart.plans.star import Star, build_star
@@ -24,6 +24,7 @@ from starmart.sources import api, exports, roster
 from starmart.sources.feeds import Feeds, read_feeds, table_path
 from starmart.streaming.loader import (
     FEED_SCHEMAS,
+    BuyerSketches,
     CategoryRevenue,
     DailyRevenue,
     DerivedTable,
@@ -317,6 +318,14 @@ def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.average_order_value(star_of(spark, folder).kept_lines)
 
 
+def buyers_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different customers bought in any range of months, estimated from stored summaries of each landing."""
+    warehouse, _ = _loaded(spark, folder, "buyers_in_any_period")
+    sketches = BuyerSketches(warehouse, f"{warehouse.root}/buyer_sketches")
+    sketches(warehouse.completed()[-1])
+    return sketches.ranges()
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_retention(_sales(spark, folder))
 
@@ -525,6 +534,21 @@ def load_api_payloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_last_good_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star from each API address's last good response, as one landing; its sales by their place in the responses.
+
+    An outage thus falls back to data fetched earlier. Bad rows are set aside with their rules.
+    """
+    decoded = api.as_feeds(api.last_good(_responses(spark, folder)))
+    feeds = Feeds(stored(decoded.users, "users"), stored(decoded.products, "products"), stored(decoded.carts, "carts"))
+    load_all(Warehouse(spark, scratch_folder(spark, "load_last_good_responses")), feeds)
+    seq, pos = api.source_place(F.col("ord"))
+    return build_star(feeds).kept_lines.select(
+        seq.alias("seq"), pos.alias("pos"), F.col("pos").alias("line_pos"), "user_id", "product_id",
+        date_key(F.col("full_date")).alias("date_key"), "quantity", "total_price",
+    )
+
+
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 

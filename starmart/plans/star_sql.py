@@ -449,3 +449,10 @@ named AS (
 SELECT n.batch_seq, n.category, {REVENUE} AS revenue, {UNITS} AS units
 FROM named n JOIN fact_sales f ON f.product_id = n.product_id AND f.batch_id <= n.batch_seq
 GROUP BY n.batch_seq, n.category"""
+
+# Exact distinct buyers of every range of months with sales.
+BUYERS_IN_ANY_PERIOD = STAR_CTES + """
+, months AS (SELECT DISTINCT date_trunc('month', full_date)::DATE AS month FROM sales)
+SELECT a.month AS from_month, b.month AS to_month, count(DISTINCT user_id) AS buyers
+FROM months a JOIN months b ON a.month <= b.month JOIN sales ON date_trunc('month', full_date) BETWEEN a.month AND b.month
+GROUP BY ALL"""

@@ -154,8 +154,10 @@ def stage_products(spark: SparkSession, folder: str, k: int = STAGED_LANDING) ->
 
 
 def stage_fact_sales(spark: SparkSession, folder: str, k: int = STAGED_LANDING) -> DataFrame:
-    """Landing k's priced lines on natural keys."""
-    return staging.stage_fact_sales(star_of(spark, folder), k)
+    """Landing k's priced lines on natural keys, from its own carts and catalogue and the users known by then."""
+    feeds = read_feeds(spark, folder)
+    one = feeds.landing(k)
+    return staging.stage_fact_sales(build_star(Feeds(feeds.up_to(k).users, one.products, one.carts)), k)
 
 
 def stage_dates(spark: SparkSession, folder: str, k: int = STAGED_LANDING) -> DataFrame:

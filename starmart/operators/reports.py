@@ -229,8 +229,8 @@ def quantity_anomalies(facts: DataFrame) -> DataFrame:
 
 
 def late_sales(sales: DataFrame, year: int = 2024) -> DataFrame:
-    """Per landing k (covering month k of ``year``): facts dated before that month, and the oldest day."""
-    late = F.col("full_date") < F.make_date(F.lit(year), F.col("batch_id"), F.lit(1))
+    """Per landing k (covering the k-th month from January of ``year``): facts dated before that month, and the oldest day."""
+    late = F.col("full_date") < F.add_months(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.col("batch_id") - 1)
     return sales.groupBy("batch_id").agg(
         F.count(F.when(late, 1)).alias("late_lines"),
         F.coalesce(F.sum(F.when(late, F.col("total_price"))), F.lit(0)).cast(SUM_MONEY).alias("late_revenue"),
@@ -293,8 +293,10 @@ def products_bought_together(kept_carts: DataFrame) -> DataFrame:
     """Pairs of products that carts hold together, with their lift: how much more often than by chance."""
     held = kept_carts.where(F.size("products") > 0).select(F.array_sort(F.array_distinct("products.productId")).alias("ids"))
     single = held.select(F.explode("ids").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
-    later = lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
-    pairs = held.select(F.inline(F.flatten(F.transform("ids", later)))).groupBy("product_a", "product_b").agg(F.count("*").alias("carts"))
+    # Each product in turn, then those after it, so that no row holds all pairs of a long cart.
+    firsts = held.select("ids", F.posexplode("ids").alias("i", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("carts"))
     a = single.select(F.col("product").alias("product_a"), F.col("n").alias("n_a"))
     b = single.select(F.col("product").alias("product_b"), F.col("n").alias("n_b"))
     counted = pairs.join(a, "product_a").join(b, "product_b").crossJoin(held.agg(F.count("*").alias("n")))

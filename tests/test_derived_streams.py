@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from conftest import data_dir
@@ -13,10 +14,30 @@ from starmart.sources.feeds import read_feeds
 from starmart.streaming.loader import CategoryRevenue, WaitingCarts
 
 
-def test_category_revenue_stream_equals_sql(spark):
-    folder = data_dir("sf0.001")
-    got = rows_of_spark(jobs.stream_category_revenue(spark, folder))
-    want = rows_of_duck(duck(folder), star_sql.CATEGORY_REVENUE_BY_LANDING)
+def duck_of_folders(folder: str) -> duckdb.DuckDBPyConnection:
+    """The raw feeds as views, each a folder of Parquet files that Spark wrote."""
+    con = duckdb.connect()
+    for table in ("raw_users", "raw_products", "raw_carts"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder.removeprefix('file:')}/{table}.parquet/*.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def three_landings(spark):
+    """The feeds of three landings on either side of the stop between the streams' two waves."""
+    folder = jobs.scratch_folder(spark, "three-landings")
+    for table in ("raw_users", "raw_products", "raw_carts"):
+        rows = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
+        rows.where("batch_seq between 5 and 7").write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [("stream_category_revenue", star_sql.CATEGORY_REVENUE_BY_LANDING), ("stream_carts_awaiting_buyers", star_sql.WAITING_CARTS)],
+)
+def test_stream_equals_sql(spark, three_landings, name, sql):
+    got, want = rows_of_spark(getattr(jobs, name)(spark, three_landings)), rows_of_duck(duck_of_folders(three_landings), sql)
     assert want and got == want, diff(got, want)
 
 

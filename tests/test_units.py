@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, full_date, line_total, to_money
 from starmart.operators.keys import number_in_order
-from starmart.operators.reports import line_value_by_category
+from starmart.operators.reports import late_sales, line_value_by_category, products_bought_together
 from starmart.sources import api, exports, roster
 from starmart import jobs, schemas
 
@@ -190,3 +190,16 @@ def test_empty_feeds_give_an_empty_star(spark, scratch_dir):
         spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
     for job in (jobs.build_dim_users, jobs.build_dim_products, jobs.load_landings, jobs.recover_set_aside_carts):
         assert job(spark, scratch_dir).count() == 0
+
+
+def test_long_carts_pair_their_products(spark):
+    carts = spark.createDataFrame([([(p, 1) for p in range(1500)],), ([(3, 1), (1, 1), (3, 2)],), ([],)], "products array<struct<productId: bigint, quantity: int>>")
+    pairs = products_bought_together(carts)
+    assert pairs.count() == 1500 * 1499 // 2
+    assert [(r.product_a, r.product_b, r.lift) for r in pairs.where("carts > 1").collect()] == [(1, 3, 1.0)]
+
+
+def test_a_thirteenth_landing_covers_the_next_january(spark):
+    sales = [(13, dt.date(2024, 12, 31), decimal.Decimal("2.00")), (13, dt.date(2025, 1, 1), decimal.Decimal("3.00")), (1, dt.date(2023, 12, 31), decimal.Decimal("5.00"))]
+    found = late_sales(spark.createDataFrame(sales, "batch_id int, full_date date, total_price decimal(10,2)")).collect()
+    assert {r.batch_id: (r.late_lines, r.late_revenue) for r in found} == {13: (1, decimal.Decimal("2.00")), 1: (1, decimal.Decimal("5.00"))}

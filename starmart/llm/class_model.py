@@ -3,14 +3,15 @@
 The probability of a word is that of its class after the class before it, times
 that of the word within its class. All words are clustered by exchange: each moves
 to the class that makes the text likeliest, until the text gets no likelier. Words
-that make up at least one in ``FREQUENT`` of all words, and so at most that many,
-begin, one after the other. A rarer word then starts in the class that its
-neighbours speak for most often, or in any if none has a class yet, and sweeps over
-the whole vocabulary move all words of a sweep at once. A class
+that make up at least one in ``FIRST`` of all words, and so at most that many,
+begin, one after the other. Those that make up one in ``FREQUENT`` follow in sweeps
+that move all of them at once. The texts are read once for this: a table of
+neighbouring words serves every sweep. A rarer word then joins the
+class that its neighbours make likeliest. A class
 keeps the share of its words seen once for words never seen, which count as one
 event, as in the unigram base.
 
-No vocabulary is held whole anywhere: texts are dealt into blocks, and each block
+Only frequent words are held whole, whose number is bounded: texts are dealt into blocks, and each block
 is scored with the entries of its own words, found by a join. Null and empty
 texts hold the end token only; without training texts the score is the base's.
 """
@@ -22,20 +23,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import in_fold, read_table
+from starmart.llm.text_batches import cut_by_bytes
 from starmart.llm.word_hashes import word_hashes
-from starmart.storage import stored
+from starmart.storage import discard, stored
 
 CLASSES = 32
-FREQUENT = 2048
+FIRST = 2048
+FREQUENT = 1 << 20
 BLOCK_WORDS = 2_000_000
 END = CLASSES  # the class of the end token, which also stands before each text
-SIDE = CLASSES + 1  # a neighbour's place: its class if it stands before the word, ``SIDE`` more if after it
-ITSELF = 2 * SIDE  # the place of the word itself where it comes twice in a row
-#: Sweeps over all words end when one makes the text likelier by less than this share.
+SIDE = CLASSES + 1  # classes that a neighbour can have
+PASS_BYTES = 32 << 20
+#: Sweeps end when one makes the text likelier by less than this share.
 LEAST_RISE = 1e-4
 
 
@@ -57,7 +61,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_bytes(batches, most=PASS_BYTES):
             yield _summed(word_hashes(batch["text"])[0], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -74,20 +78,38 @@ def _numbers(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(np.append(known, 0)[at] == hashes.view(np.int64), at, len(known)) if len(known) else at
 
 
-def pair_counts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
-    """How often each known word follows another; one more row and column stand for the ends of texts."""
-    side = len(known) + 2
+def known_pairs(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """(first, second, n): how often each known word, by its number, follows another; ``len(known)`` is the end of a text."""
+    end, side = len(known), len(known) + 2
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_bytes(batches, most=PASS_BYTES):
             words, ends = word_hashes(batch["text"])
-            row = _padded(_numbers(words, known), ends, len(known) + 1)
-            yield _summed(row[:-1] * side + row[1:], ["pair", "n"])
+            row = _numbers(words, known)
+            row = _padded(np.where(row == end, end + 1, row), ends, end)
+            both = (row[:-1] <= end) & (row[1:] <= end)
+            yield _summed((row[:-1] * side + row[1:])[both], ["pair", "n"])
+
+    found = docs.select("text").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return found.select(F.expr(f"cast(pair div {side} as int)").alias("first"), (F.col("pair") % side).cast("int").alias("second"), "n")
+
+
+def label_pairs(pairs: DataFrame, labels: np.ndarray, side: int) -> np.ndarray:
+    """How often each of ``side`` labels follows another, for words labelled by their number; -1 is no label."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(side * side)
+        for batch in batches:
+            a, b = labels[batch["first"].to_numpy()], labels[batch["second"].to_numpy()]
+            both = (a >= 0) & (b >= 0)
+            total += np.bincount((a * side + b)[both], batch["n"].to_numpy()[both], side * side)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
 
-    found = docs.select("text").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = pairs.mapInArrow(count, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(side * side)
-    counts[found["pair"].to_numpy()] = found["n"]
-    return np.delete(np.delete(counts.reshape(side, side), len(known), 0), len(known), 1)
+    counts[found["pair"].to_numpy(np.int64)] = found["n"]
+    return counts.reshape(side, side)
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
@@ -137,40 +159,170 @@ def _log(x: np.ndarray) -> np.ndarray:
     return np.log10(np.maximum(x, 1e-300))
 
 
-def class_votes(docs: DataFrame, known: np.ndarray, member: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """(word, class, n): how often a word's neighbours speak for a class; a clustered word has its own.
+def likeliest(around: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class of each word that makes the text likeliest while all others stay.
+
+    ``around`` has a row per word: how often a neighbour of each class stands before
+    it, then after it. ``old`` is the class that it leaves, -1 if it has none. Where no neighbour
+    has a class, nothing speaks for one, and the word keeps ``old``.
+    """
+    leaves = np.flatnonzero(old >= 0)
+    word, place = np.nonzero(around)
+    times = around[word, place][:, None]
+    others = np.hstack([between[:, :CLASSES].T, between[:CLASSES]])[:, place].T
+    from_class = np.flatnonzero(old[word] >= 0)
+    others[from_class, old[word[from_class]]] -= times[from_class, 0]
+    gain = np.zeros((len(around), CLASSES))
+    if len(word):
+        firsts = np.flatnonzero(np.diff(word, prepend=-1))
+        gain[word[firsts]] = np.add.reduceat(_entropy(others + times) - _entropy(others), firsts)
+    for side, size in ((around[:, :SIDE], between[:, :CLASSES].sum(0)), (around[:, SIDE:], between[:CLASSES].sum(1))):
+        n = side.sum(1)
+        others = np.tile(size, (len(around), 1))
+        others[leaves, old[leaves]] -= n[leaves]
+        gain -= _entropy(others + n[:, None]) - _entropy(others)
+    new = gain.argmax(1)
+    each = np.arange(len(around))
+    stay = (old >= 0) & (gain[each, old] >= gain[each, new] - 1e-9) | ~around.any(1)
+    return np.where(stay, old, new)
+
+
+def _listed(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every entry in the rows' lists: the row, the place and the times."""
+    of = np.repeat(np.arange(len(part)), pc.list_value_length(part["places"]).to_numpy())
+    return of, part["places"].flatten().to_numpy(), part["times"].flatten().to_numpy()
+
+
+def _lists(found: DataFrame) -> DataFrame:
+    """(word, places, times) of the rows (word, place, n), whose n are summed first."""
+    both = F.collect_list(F.struct("place", "n")).alias("both")
+    summed = found.groupBy("word", "place").agg(F.sum("n").alias("n")).groupBy("word").agg(both)
+    return summed.select("word", F.col("both.place").alias("places"), F.col("both.n").alias("times"))
+
+
+def known_neighbours(pairs: DataFrame) -> DataFrame:
+    """(word, places, times) of every known word: twice its neighbour's number, one more if that stands after it."""
+    end = pairs.agg(F.max("first")).first()[0]  # every text begins after an end
+    before = F.struct(F.col("second").alias("word"), (2 * F.col("first")).alias("place"), "n")
+    after = F.struct(F.col("first").alias("word"), (2 * F.col("second") + 1).alias("place"), "n")
+    sides = pairs.where("first != second").select(F.explode(F.array(before, after)).alias("at")).select("at.*")
+    return _lists(sides.where(F.col("word") != end))
+
+
+def exchanged(around: DataFrame, member: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The classes of all known words after each has moved to its likeliest."""
+    classes = np.append(member, END)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                of, place, times = _listed(part)
+                beside = classes[place // 2]
+                keys = (of * 2 * SIDE + place % 2 * SIDE + beside)[beside >= 0]
+                counts = np.bincount(keys, times[beside >= 0], len(part) * 2 * SIDE).reshape(-1, 2 * SIDE)
+                new = likeliest(counts, member[part["word"].to_numpy()], between)
+                yield pa.RecordBatch.from_arrays([part["word"], pa.array(new)], ["word", "class"])
+
+    moved = around.mapInArrow(move, "word int, class long").toPandas()
+    member = member.copy()
+    member[moved["word"].to_numpy(np.int64)] = moved["class"]
+    return member
+
+
+def cluster_known(pairs: DataFrame, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each known word, and how often each class follows another; ``first`` tells which words begin."""
+    places = np.full(len(first) + 1, -1)
+    places[np.flatnonzero(first)] = np.arange(first.sum())
+    places[-1] = first.sum()
+    member = np.full(len(first), -1)
+    member[first] = exchange(label_pairs(pairs, places, first.sum() + 1))
+    between = label_pairs(pairs, np.append(member, END), SIDE)
+    if not len(first):
+        return member, between
+    around = stored(known_neighbours(pairs), "neighbours")
+    member = exchanged(around, member, between)
+    member = np.where(member < 0, np.arange(len(member)) % CLASSES, member)
+    between = label_pairs(pairs, np.append(member, END), SIDE)
+    while True:
+        moved = exchanged(around, member, between)
+        now = label_pairs(pairs, np.append(moved, END), SIDE)
+        rise = likelihood(now) - likelihood(between)
+        enough = rise <= LEAST_RISE * abs(likelihood(between))
+        if rise > 0:
+            member, between = moved, now
+        if enough:
+            discard(around)
+            return member, between
+
+
+def rare_neighbours(docs: DataFrame, known: np.ndarray, member: np.ndarray) -> DataFrame:
+    """(word, places, times) of every word that isn't known: the classes before and after it, as ``before * (SIDE + 1) + after``.
 
-    Where neither neighbour is clustered, nothing speaks for a class.
+    ``SIDE`` stands for a neighbour that isn't known either.
     """
-    hot = np.eye(CLASSES + 1)[np.append(member, END)]
-    between = hot.T @ counts @ hot + 0.5
-    after = _log(between / between.sum(1, keepdims=True))
-    # Where a neighbour is rare as well it has no say: the last row and column are level.
-    before = np.vstack([after[:, :CLASSES], np.zeros(CLASSES)])
-    best = (before[:, None, :] + np.vstack([after[:CLASSES].T, np.zeros(CLASSES)])[None]).argmax(2)
-    table = np.append(member, CLASSES + 1)
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    classes = np.append(member, SIDE)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut_by_bytes(batches, most=PASS_BYTES):
+            words, ends = word_hashes(batch["text"])
+            row = _padded(classes[_numbers(words, known)], ends, END)
+            here = np.flatnonzero(row == SIDE)
+            rare = _padded(words.view(np.int64), ends, 0)[here]
+            found = pa.table({"word": rare, "place": row[here - 1] * (SIDE + 1) + row[here + 1]})
+            yield from found.group_by(["word", "place"]).aggregate([([], "count_all")]).to_batches()
+
+    return _lists(docs.select("text").mapInArrow(find, "word long, place long, n long"))
+
+
+def place_rare(around: DataFrame, between: np.ndarray) -> DataFrame:
+    """``around`` with the likeliest ``class`` of each word, or any where no neighbour is known."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                of, place, times = _listed(part)
+                counts = np.zeros((len(part), 2, SIDE + 1))
+                for side, beside in enumerate(np.divmod(place, SIDE + 1)):
+                    np.add.at(counts, (of, side, beside), times)
+                new = likeliest(counts[:, :, :SIDE].reshape(-1, 2 * SIDE), np.full(len(part), -1), between)
+                new = np.where(new < 0, part["word"].to_numpy() % CLASSES, new)
+                yield part.append_column("class", pa.array(new))
+
+    return around.mapInArrow(place, "word long, places array<long>, times array<long>, class long")
+
+
+def rare_class_pairs(docs: DataFrame, known: np.ndarray, rare: DataFrame) -> np.ndarray:
+    """How often each class follows another where at least one of the two words isn't known."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut_by_bytes(batches, most=PASS_BYTES):
             words, ends = word_hashes(batch["text"])
-            row = _padded(table[_numbers(words, known)], ends, END)
-            rare = np.flatnonzero(row == CLASSES + 1)
-            voted = row.copy()
-            silent = (row[rare - 1] == CLASSES + 1) & (row[rare + 1] == CLASSES + 1)
-            voted[rare] = np.where(silent, -1, best[row[rare - 1], row[rare + 1]])
-            inner = np.ones(len(row), bool)
-            inner[0] = False
-            inner[ends[1:] + np.arange(1, len(ends))] = False
-            classes = voted[inner]
-            words, classes = words[classes >= 0], classes[classes >= 0]
-            order = np.lexsort((classes, words))
-            w, c = words[order], classes[order]
-            new = np.flatnonzero(np.append(True, (np.diff(w) != 0) | (np.diff(c) != 0))) if len(w) else np.zeros(0, int)
-            n = np.diff(np.append(new, len(w)))
-            yield pa.RecordBatch.from_arrays([pa.array(w[new].view(np.int64)), pa.array(c[new]), pa.array(n)], ["word", "class", "n"])
-
-    votes = docs.select("text").mapInArrow(vote, "word long, class long, n long")
-    return votes.groupBy("word", "class").agg(F.sum("n").alias("n"))
+            row = _padded(_numbers(words, known) == len(known), ends, False)
+            both = np.flatnonzero(row[:-1] & row[1:])
+            words = _padded(words.view(np.int64), ends, 0)
+            found = pa.table({"first": words[both], "second": words[both + 1]})
+            yield from found.group_by(["first", "second"]).aggregate([([], "count_all")]).to_batches()
+
+    between = np.zeros((SIDE + 1, SIDE + 1))
+    each = rare.select("class", F.explode(F.arrays_zip("places", "times")).alias("at")).groupBy("class", "at.places")
+    for c, place, n in each.agg(F.sum("at.times")).collect():
+        between[place // (SIDE + 1), c] += n
+        between[c, place % (SIDE + 1)] += n
+    classes = rare.select("word", "class")
+    pairs = docs.select("text").mapInArrow(find, "first long, second long, n long")
+    for side in ("first", "second"):
+        named = classes.select(F.col("word").alias(side), F.col("class").alias(f"{side}_class"))
+        pairs = pairs.join(named, side)
+    for a, b, n in pairs.groupBy("first_class", "second_class").agg(F.sum("n")).collect():
+        between[a, b] += n
+    return between[:SIDE, :SIDE]
+
+
+def likelihood(between: np.ndarray) -> float:
+    """The part of the text's log likelihood that depends on the classes."""
+    return _entropy(between).sum() - _entropy(between.sum(0)).sum() - _entropy(between.sum(1)).sum()
 
 
 def _by_block(docs: DataFrame, entries: DataFrame, blocks: int, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -198,101 +350,28 @@ def _looked_up(texts: pa.Table, used: pa.Table, texts_seen: int) -> tuple[np.nda
     return n, _padded(np.append(used["class"].to_numpy(), -1)[at], ends, END), ends
 
 
-def neighbours(docs: DataFrame, entries: DataFrame, blocks: int) -> DataFrame:
-    """(word, n, class, places, counts): how often each word of ``entries`` (word, n, class) has neighbours of each class."""
-
-    def count(block: pa.Table, used: pa.Table) -> pa.Table:
-        used = used.sort_by("word")
-        words, ends = word_hashes(block["text"].combine_chunks())
-        at = _numbers(words, used["word"].to_numpy())
-        classes = _padded(used["class"].to_numpy()[at], ends, END)
-        row = _padded(at, ends, -1)
-        here = np.flatnonzero(row >= 0)
-        before = np.where(row[here - 1] == row[here], ITSELF, classes[here - 1])
-        other = here[row[here + 1] != row[here]]
-        keys = np.concatenate([row[here] * (ITSELF + 1) + before, row[other] * (ITSELF + 1) + SIDE + classes[other + 1]])
-        keys, counts = np.unique(keys, return_counts=True)
-        of, place = np.divmod(keys, ITSELF + 1)
-        return used.take(pa.array(of)).select(["word", "n", "class"]).append_column("place", pa.array(place)).append_column("times", pa.array(counts))
-
-    found = _by_block(docs, entries, blocks, count, "word long, n long, class long, place long, times long").repartition("word")
-    found = found.groupBy("word", "n", "class", "place").agg(F.sum("times").alias("times"))
-    both = F.collect_list(F.struct("place", "times")).alias("both")
-    return found.groupBy("word", "n", "class").agg(both).select("word", "n", "class", F.col("both.place").alias("places"), F.col("both.times").alias("counts"))
-
-
-def class_pairs(around: DataFrame, texts: int) -> np.ndarray:
-    """How often each class follows another in the ``texts`` texts, from the neighbours of all words."""
-    between = np.zeros((SIDE, SIDE))
-    each = around.select("class", F.explode(F.arrays_zip("places", "counts")).alias("at")).groupBy("class", "at.places")
-    for c, place, n in each.agg(F.sum("at.counts")).collect():
-        if place == ITSELF:
-            between[c, c] += n
-        elif place < SIDE:
-            between[place, c] += n
-        elif place == SIDE + END:
-            between[c, END] += n
-    between[END, END] = texts - between[END].sum()  # texts without words
-    return between
-
-
-def likelihood(between: np.ndarray) -> float:
-    """The part of the text's log likelihood that depends on the classes."""
-    return _entropy(between).sum() - _entropy(between.sum(0)).sum() - _entropy(between.sum(1)).sum()
-
-
-def exchanged(around: DataFrame, between: np.ndarray) -> DataFrame:
-    """(word, n, class) with each word in the class where its neighbours make the text likeliest, the others staying."""
-    beside = np.hstack([between[:, :CLASSES].T, between[:CLASSES]])  # per class: what stands before and after it
-    size = between[:CLASSES].sum(1)
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                n, old = part["n"].to_numpy(), part["class"].to_numpy()
-                of = np.repeat(np.arange(len(part)), pa.compute.list_value_length(part["places"]).to_numpy())
-                place, times = part["places"].flatten().to_numpy(), part["counts"].flatten().to_numpy()
-                told = place != ITSELF
-                of, place, times = of[told], place[told], times[told, None]
-                others = beside[:, place].T
-                others[np.arange(len(of)), old[of]] -= times[:, 0]
-                gain = np.zeros((len(part), CLASSES))
-                np.add.at(gain, of, _entropy(others + times) - _entropy(others))
-                others = np.tile(size, (len(part), 1))
-                others[np.arange(len(part)), old] -= n
-                gain -= 2 * (_entropy(others + n[:, None]) - _entropy(others))
-                new = gain.argmax(1)
-                stay = gain[np.arange(len(part)), old] >= gain[np.arange(len(part)), new] - 1e-9
-                yield pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(np.where(stay, old, new))], ["word", "n", "class"])
-
-    return around.mapInArrow(move, "word long, n long, class long")
-
-
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model, and (word, n, class) of every word in ``docs`` (doc_id, text)."""
     counts = stored(count_words(docs), "words")
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = docs.count()
-    frequent = counts.where(F.col("n") * FREQUENT >= words).select("word").collect()
-    known = np.sort(np.array([r.word for r in frequent], np.int64))
-    pairs = pair_counts(docs, known)
-    votes = class_votes(docs, known, exchange(pairs), pairs)
-    chosen = votes.groupBy("word").agg(F.max(F.struct("n", "class"))["class"].alias("class"))
-    start = F.coalesce("class", F.pmod("word", F.lit(CLASSES))).alias("class")
-    entries = stored(counts.join(chosen, "word", "left").select("word", "n", start), "entries")
-
-    around = stored(neighbours(docs, entries, _blocks(words)), "neighbours")
-    between = class_pairs(around, texts)
-    while words:
-        moved = stored(exchanged(around, between), "entries")
-        around = stored(neighbours(docs, moved, _blocks(words)), "neighbours")
-        now = class_pairs(around, texts)
-        rise = likelihood(now) - likelihood(between)
-        if rise > 0:
-            entries, between = moved, now
-        if rise <= LEAST_RISE * abs(likelihood(between)):
-            break
+    frequent = counts.where(F.col("n") * FREQUENT >= words).toPandas().sort_values("word")
+    known = frequent["word"].to_numpy(np.int64)
+    pairs = stored(known_pairs(docs, known), "pairs")
+    member, between = cluster_known(pairs, frequent["n"].to_numpy(np.int64) * FIRST >= words)
+    discard(pairs)
+    rare = stored(place_rare(rare_neighbours(docs, known, member), between), "rare")
+    between = between + rare_class_pairs(docs, known, rare)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _numbers(batch["word"].to_numpy().view(np.uint64), known)
+            yield batch.append_column("class", pa.array(np.append(member, -1)[at]))
+
+    named = counts.mapInArrow(name, "word long, n long, class long").where("class >= 0")
+    entries = stored(named.unionByName(counts.join(rare.select("word", "class"), "word")), "entries")
+    discard(counts, rare)
+
     between = between + 0.5
     size, once = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
     size[END] = texts

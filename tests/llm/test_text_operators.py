@@ -8,6 +8,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.conftest import made_up_words
 from pyspark.sql import functions as F
@@ -164,10 +165,31 @@ def test_rare_words_are_clustered_by_rare_neighbours(spark):
     assert sum(r.score - r.base_score for r in rows) > 20 * 90 * 0.3  # of log10(3) = 0.48 a word at best
 
 
-def test_words_between_unclustered_ones_have_no_vote(spark):
-    docs = spark.createDataFrame([(1, "a b c d e")], TEXTS)
-    votes = class_model.class_votes(docs, np.zeros(0, np.int64), np.zeros(0, np.int64), np.ones((1, 1)))
-    assert votes.count() == 2  # the first and the last word stand beside an end
+def test_words_between_unclustered_ones_have_no_vote():
+    around = np.zeros((2, 2 * class_model.SIDE))
+    around[1, class_model.END] = 1  # the second word stands after an end
+    found = class_model.likeliest(around, np.array([-1, -1]), np.ones((class_model.SIDE, class_model.SIDE)))
+    assert found[0] == -1 and found[1] >= 0
+
+
+def test_class_pairs_equal_a_plain_count_however_few_words_are_frequent(spark, monkeypatch):
+    texts = [" ".join(made_up_words(i, 50)) for i in range(40)] + ["", None, "w1 w1 w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    monkeypatch.setattr(class_model, "FREQUENT", 150)
+    model, entries = class_model.train(docs)
+    rows = entries.collect()
+    counts = Counter(w for t in texts for w in (t or "").split())
+    assert sorted(r.n for r in rows) == sorted(counts.values())
+    words = sorted(counts)
+    hashes = class_model.word_hashes(pa.array(words))[0].view(np.int64).tolist()
+    of = {r.word: r["class"] for r in rows}
+    of = {w: of[h] for w, h in zip(words, hashes, strict=True)}
+    between = np.full((class_model.SIDE, class_model.SIDE), 0.5)
+    for text in texts:
+        row = [class_model.END, *(of[w] for w in (text or "").split()), class_model.END]
+        for a, b in zip(row, row[1:]):
+            between[a, b] += 1
+    assert np.allclose(model.after, np.log10(between / between.sum(1, keepdims=True)))
 
 
 def test_quality_is_learnt_from_labelled_texts(spark):

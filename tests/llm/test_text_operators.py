@@ -227,6 +227,25 @@ def test_sources_come_near_their_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
 
 
+def test_documents_are_drawn_at_their_own_odds(spark):
+    lengths = [10] * 150 + [40] * 100 + [160] * 50 + [4000, 0]
+    rows = [(i, "a", "w " * n) for i, n in enumerate(lengths)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    share = 0.5
+    open_words, certain = share * sum(lengths), 4000  # the long one is certain, the others share what it leaves
+    rate = (open_words - certain) / sum(n**1.5 for n in lengths if n < 4000)
+    taken, seeds = Counter(), 8
+    for seed in range(seeds):
+        mixed = pareto_mix.mix_sources(docs, share, seed).collect()
+        assert abs(sum(r.size * r.copies for r in mixed) - open_words) <= 10
+        for r in mixed:
+            taken[r.size] += r.copies
+    assert taken[4000] == seeds and taken[0] == 0
+    for n in (10, 40, 160):
+        p, draws = rate * n**0.5, seeds * lengths.count(n)
+        assert abs(taken[n] / draws - p) < 4 * math.sqrt(p * (1 - p) / draws) + 0.01
+
+
 def test_counts_and_adaptive_limits(spark):
     texts = [" ".join(made_up_words(i, 100, 10**5)) for i in range(300)]
     texts += ["a b c d a b c e\n\n x# \n x# \na b c", "q r " * 40, " ".join(f"{w}#" for w in made_up_words(5, 100, 10**5))]

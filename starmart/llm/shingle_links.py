@@ -2,7 +2,9 @@
 
 A text's set holds its distinct word sequences of one length, three words unless
 the caller says otherwise, in the order of their hashes. Sets link when they share
-the given percentage of their union, 90 by default. That order is cut into more blocks than two linked sets can have
+the given percentage of their union, 90 by default. A set with more shingles of its
+own than linked sets can differ in links with none and is left out first; most texts
+are. That order is cut into more blocks than two linked sets can have
 differences, so linked sets have a block in common that is equal throughout. The
 index lists sets by position and content of their blocks: whoever differs there
 is skipped, also texts that only share a passage.
@@ -81,7 +83,12 @@ def _blocks(members: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray
 
 
 def _sets(batches: Iterator[pa.RecordBatch], whole: bool, width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Id, size and name of each text's set, with the names of its blocks or its ``whole`` members."""
+    """Id, size and name of each text's set, with its members and the names of its blocks.
+
+    Unless ``whole``, there are no blocks, and only the members in the first part of the
+    range of hashes: half as many again as the share in which linked sets can differ.
+    """
+    end = min(2.0**63, 1.5 * (100 - percent) / 100 * 2.0**64 - 2.0**63)
     for batch in cut_by_bytes(batches):
         words, ends = word_hashes(batch["text"])
         windows = window_hashes(words, width).view(np.int64)
@@ -95,16 +102,24 @@ def _sets(batches: Iterator[pa.RecordBatch], whole: bool, width: int, percent: i
             sums = [mixed(u).sum(dtype=np.uint64), mixed(u ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)]
             names.append(np.array(sums, np.uint64).tobytes())
         bounds = _bounds(2 * max((len(x) for x in sets), default=0))
-        lists = [x.view(np.uint64) if whole else _blocks(x, bounds, percent) for x in sets]
+        blocks = [_blocks(x, bounds, percent) if whole else np.zeros(0, np.uint64) for x in sets]
+        members = [(x if whole else x[x < end]).view(np.uint64) for x in sets]
         columns = [batch["doc_id"].cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.binary())]
-        yield pa.RecordBatch.from_arrays([*columns, long_lists(lists)], ["doc_id", "n", "name", "members"])
+        yield pa.RecordBatch.from_arrays([*columns, long_lists(members), long_lists(blocks)], ["doc_id", "n", "name", "members", "blocks"])
 
 
 def _text_sets(docs: DataFrame, whole: bool, width: int, percent: int) -> DataFrame:
-    schema = "doc_id long, n long, name binary, members array<long>"
+    schema = "doc_id long, n long, name binary, members array<long>, blocks array<long>"
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _sets(batches, whole, width, percent), schema)
 
 
+def _too_different(sets: DataFrame, percent: int) -> DataFrame:
+    """(number) of the ``sets`` (number, n, members) that link with no other: too many of their members are in no other set."""
+    members = sets.select("number", "n", F.explode("members").alias("member"))
+    alone = members.groupBy("member").agg(F.count("*").alias("sets"), F.min("number").alias("number"), F.min("n").alias("n")).where("sets = 1")
+    return alone.groupBy("number", "n").agg(F.count("*").alias("own")).where(100 * F.col("own") > (100 - percent) * F.col("n")).select("number")
+
+
 def _with_leaders(lists: DataFrame) -> DataFrame:
     """(name, leader): every set of ``lists`` (of, member, name) with the leader of each of its lists."""
     key = ["of", "member"]
@@ -233,21 +248,24 @@ def group_texts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERC
 
     ``percent`` is from 50 to 100.
     """
-    texts = stored(_text_sets(docs, False, width, percent), "sets")
+    texts = stored(_text_sets(docs, False, width, percent).drop("blocks"), "sets")
     rows = stored(texts.select("doc_id", "n", "name"), "rows")
     # Equal sets are one from here on, with a short number of its own, since the index repeats it for every block.
-    ids = texts.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("members").alias("blocks"))
+    ids = texts.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("members").alias("members"))
     ids = stored(ids.withColumn("number", F.monotonically_increasing_id()), "ids")
     discard(texts)
+    named = stored(ids.select("name", "id", "number"), "named")
+    near = stored(named.join(_too_different(ids, percent), "number", "left_anti"), "near")
+    discard(ids)
+    # Those left are few: only now are their texts read for all members, and judged by them.
+    whole = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), True, width, percent)
+    whole = stored(whole.join(near.select("name", "number"), "name").drop("doc_id", "name").dropDuplicates(["number"]), "whole")
+    sets = stored(whole.join(_too_different(whole, percent), "number", "left_anti").withColumnRenamed("number", "name"), "members")
+    discard(whole)
     company = F.count("*").over(Window.partitionBy("member"))
-    lists = ids.select(F.explode("blocks").alias("member"), F.col("number").alias("name")).withColumn("company", company)
+    lists = sets.select(F.explode("blocks").alias("member"), "name").withColumn("company", company)
     lists = stored(lists.where("company > 1").select(F.lit(0).cast("long").alias("of"), "member", "name"), "lists")
-    named = stored(ids.drop("blocks"), "named")
-    discard(ids)
-    near = stored(named.join(lists.select(F.col("name").alias("number")), "number", "left_semi"), "near")
-    sets = _text_sets(docs.join(near, docs["doc_id"] == near["id"], "left_semi"), True, width, percent)
-    sets = sets.join(near, "name").select(F.col("number").alias("name"), "members").dropDuplicates(["name"])
-    sets = stored(sets, "members")
+    sets = sets.select("name", "members")
     found = link_sets(lists, sets, percent)
 
     named = named.join(found.withColumnRenamed("name", "number"), "number", "left")

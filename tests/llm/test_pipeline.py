@@ -24,3 +24,12 @@ def test_rows_without_an_id_of_their_own_are_kept(spark):
     assert found(corpus_pipeline.keep_one_of_each_group(spark, docs, "")) == sorted(expected, key=str)
     mixed = corpus_pipeline.mix_to_weights(spark, docs.where("text is not null"), "")
     assert found(mixed) == sorted(rows[:-1], key=str)  # a single source is its own target
+
+
+def test_stages_return_the_columns_they_were_given(spark):
+    names = ["row_key", "row", "mix_place", "copies", "component_id"]
+    texts = [" ".join(made_up_words(i, 100, 10**6)) for i in (1, 1, 2)]
+    docs = spark.createDataFrame([(i, t, "a", *names) for i, t in enumerate(texts)], ["doc_id", "text", "source", *names])
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    mixed = corpus_pipeline.mix_to_weights(spark, once, "")
+    assert sorted(tuple(r) for r in mixed.collect()) == [(0, texts[0], "a", *names), (2, texts[2], "a", *names)]

@@ -27,40 +27,40 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def with_key(docs: DataFrame, *columns: str) -> DataFrame:
-    """``docs`` with a ``row_key`` of these columns, which is never null and tells texts with the same id apart."""
-    return docs.withColumn("row_key", F.xxhash64(*columns))
+    """Each row of ``docs`` as ``row``, with a ``row_key`` of these columns, which is never null and tells texts with the same id apart."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64(*columns).alias("row_key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the least id, and all documents without words."""
     keyed = with_key(docs, "doc_id", "text")
-    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "row.text")
     groups = shingle_links.group_texts(texts, NEAR_COPY_WORDS, NEAR_COPY_PERCENT).where("n_shingles > 0")
     groups = groups.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("rows"))
     groups = stored(groups, "groups")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least["row_key"].alias("row_key"))
+    first = groups.join(keyed.select("row_key", "row.doc_id"), "row_key").groupBy("component_id").agg(least["row_key"].alias("row_key"))
     copies = stored(groups.join(first, "row_key", "left_anti").select("row_key"), "copies")
     kept = keyed.join(copies, "row_key", "left_anti")
     repeated = stored(groups.where("rows > 1").select("row_key"), "repeated")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
-    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(once)
+        return kept.select("row.*")
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    return kept.join(repeated, "row_key", "left_anti").select("row.*").union(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = with_key(docs, "doc_id", "text")
-    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "row.text")
     leaks = benchmark_leaks.find_leaks(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(stored(leaks, "leaks"), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(stored(leaks, "leaks"), "row_key", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the mix, each as often as its source's target asks for."""
     keyed = with_key(docs, "doc_id", "text", "source")
-    mixed = pareto_mix.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
+    mixed = pareto_mix.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "row.source", "row.text"))
     # Of equal rows, each has the least number of copies, and the first ``more`` have one more.
     least = F.min("copies")
     copies = mixed.groupBy(F.col("doc_id").alias("row_key")).agg(
@@ -70,7 +70,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     rows = keyed.withColumn("mix_place", place).join(copies, "row_key")
     times = F.col("mix_least") + (F.col("mix_place") <= F.col("mix_more")).cast("int")
-    return rows.select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times)).alias("mix_copy")).drop("mix_copy")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

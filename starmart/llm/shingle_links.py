@@ -62,8 +62,9 @@ def _bounds(largest: int) -> np.ndarray:
 def _blocks(members: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """Names of the set's blocks, in the class of its size and those of larger sets that it can link with.
 
-    Sets of a class differ in at most ``most`` members, so of ``most + 2`` blocks two are equal. Empty
-    blocks tell little and are named only if the set has two or more, as then both equal ones may be empty.
+    Sets of a class differ in at most ``most`` members, so of ``most + spare`` blocks ``spare`` are equal.
+    Empty blocks bring unlike sets together. They are named only if the set has ``spare`` or more, as then
+    all equal ones may be empty; ``spare`` is about twice the number that even the class's smallest sets have.
     """
     n = len(members)
     u = members.view(np.uint64)
@@ -72,12 +73,13 @@ def _blocks(members: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray
     for bound in bounds[np.searchsorted(bounds, n) : np.searchsorted(bounds, n * 100 // percent) + 1]:
         most = int(2 * bound * (100 - percent) // (100 + percent))
         if most:  # otherwise only equal sets link
-            edges = np.linspace(-(2.0**63), 2.0**63, most + 3)[1:-1]
+            spare = 3 + int(2 * most * np.exp(-percent * bound / 140 / most))
+            edges = np.linspace(-(2.0**63), 2.0**63, most + spare + 1)[1:-1]
             cuts = np.concatenate([[0], np.searchsorted(members, edges.astype(np.int64)), [n]])
             content = sums[cuts[1:]] - sums[cuts[:-1]]
-            place = mixed(np.arange(most + 2, dtype=np.uint64) + np.uint64(int(bound) << 24))
+            place = mixed(np.arange(most + spare, dtype=np.uint64) + np.uint64(int(bound) << 24))
             filled = np.diff(cuts) > 0
-            keep = filled if (~filled).sum() < 2 else slice(None)
+            keep = filled if (~filled).sum() < spare else slice(None)
             names.append(mixed(content + place)[keep])
     return np.concatenate(names) if names else np.zeros(0, np.uint64)
 

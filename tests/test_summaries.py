@@ -50,3 +50,18 @@ def test_outages_fall_back_to_the_last_good_response(spark, scratch_dir):
         (5, 0, 1, 1, 7, 20240102, 1, Decimal("1.26")),
     ]
     assert jobs.load_last_good_responses(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_request_ids_may_be_large(spark, scratch_dir):
+    # Made-up responses whose ids leave no room beside them for a record's place.
+    far, day = 1 << 60, dt.datetime(2024, 1, 1)
+    bodies = {
+        "/users": [{"id": 1, "username": "ann", "address": {"city": "x"}}],
+        "/products": [{"id": 7, "title": "cup", "price": 1.5, "category": "c"}],
+        "/carts": [{"id": 5, "userId": 1, "date": "2024-01-02", "products": [{"productId": 7, "quantity": 2}]}],
+    }
+    rows = [(far + i, e, e, 200, day, json.dumps(body), None) for i, (e, body) in enumerate(bodies.items())]
+    spark.createDataFrame(rows, api.FETCHED).write.parquet(f"{scratch_dir}/api_responses.parquet")
+    assert [tuple(r) for r in jobs.load_api_payloads(spark, scratch_dir).collect()] == [(1, 1, 1, 1, Decimal("3.00"), 0)]
+    found = [tuple(r) for r in jobs.load_last_good_responses(spark, scratch_dir).collect()]
+    assert found == [(far + 2, 0, 0, 1, 7, 20240102, 2, Decimal("3.00"))]

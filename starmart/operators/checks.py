@@ -18,11 +18,11 @@ money).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions import fits_money, is_iso_date, line_total, to_money
+from starmart.functions import fits_money, full_date, is_iso_date, line_total, to_money
 
 USERS = "raw_users"
 PRODUCTS = "raw_products"
@@ -113,6 +113,7 @@ def cart_frame(carts: DataFrame) -> DataFrame:
         "batch_seq",
         F.col("userId").alias("user_id"),
         F.col("date").alias("date_text"),
+        full_date(F.col("date")).alias("full_date"),
         "products",
         rule_array(
             ("bad_date", ~is_iso_date(F.col("date"))),
@@ -182,3 +183,10 @@ def cart_violations(checked_carts: DataFrame, lines: DataFrame) -> DataFrame:
 def bad_line_carts(lines: DataFrame) -> DataFrame:
     """The ``ord`` of every cart with at least one line breaking a rule."""
     return lines.where(F.size("_lrules") > 0).select("ord").distinct()
+
+
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """The lines of carts that break no rule, neither themselves nor in any line."""
+    lines = lines.where(F.size("_crules") == 0).withColumn("_bad", F.size("_lrules") > 0).drop("_crules", "_lrules")
+    # A window needs the lines once, where a join with the bad carts would price them all a second time.
+    return lines.withColumn("_bad", F.max("_bad").over(Window.partitionBy("ord"))).where(~F.col("_bad")).drop("_bad")

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import date_key, full_date
+from starmart.functions import date_key
 from starmart.operators import checks
 from starmart.functions import to_money
 from starmart.operators.dimensions import (
@@ -131,19 +131,12 @@ class Star:
     @cached_property
     def kept_carts(self) -> DataFrame:
         """Carts the load keeps, empty ones included, with ``full_date``."""
-        return (
-            self.carts.where(F.size("_crules") == 0)
-            .join(checks.bad_line_carts(self.lines), "ord", "left_anti")
-            .withColumn("full_date", full_date(F.col("date_text")))
-        )
+        return self.carts.where(F.size("_crules") == 0).join(checks.bad_line_carts(self.lines), "ord", "left_anti")
 
     @cached_property
     def kept_lines(self) -> DataFrame:
-        """Lines of kept carts with ``full_date``, not yet numbered."""
-        lines = self.lines.where(F.size("_crules") == 0).join(
-            checks.bad_line_carts(self.lines), "ord", "left_anti"
-        )
-        return lines.withColumn("full_date", full_date(F.col("date_text")))
+        """Lines of kept carts, not yet numbered."""
+        return checks.kept_lines(self.lines)
 
     @cached_property
     def sale_lines(self) -> DataFrame:

@@ -212,8 +212,9 @@ def customer_monthly_revenue(sales: DataFrame) -> DataFrame:
 def category_share_by_month(sales: DataFrame) -> DataFrame:
     """Each category's revenue and share of its month's revenue."""
     by_cat = revenue_by_category_month(sales).drop("units")
-    months = sales.groupBy("year", "month").agg(F.sum("total_price").alias("_total"))
-    return with_share(by_cat, months, "share", on=["year", "month"])
+    # One row per month and category; the month's total comes from them, not from all sales again.
+    month = F.sum("revenue").over(Window.partitionBy("year", "month"))
+    return by_cat.withColumn("share", _ratio(F.col("revenue"), month))
 
 
 def quantity_anomalies(facts: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ import json
 import os
 import statistics
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from starmart.functions import date_key, full_date, line_total, to_money
 from starmart.operators.keys import number_in_order
 from starmart.operators.reports import late_sales, line_value_by_category, products_bought_together
@@ -203,3 +205,9 @@ def test_a_thirteenth_landing_covers_the_next_january(spark):
     sales = [(13, dt.date(2024, 12, 31), decimal.Decimal("2.00")), (13, dt.date(2025, 1, 1), decimal.Decimal("3.00")), (1, dt.date(2023, 12, 31), decimal.Decimal("5.00"))]
     found = late_sales(spark.createDataFrame(sales, "batch_id int, full_date date, total_price decimal(10,2)")).collect()
     assert {r.batch_id: (r.late_lines, r.late_revenue) for r in found} == {13: (1, decimal.Decimal("2.00")), 1: (1, decimal.Decimal("5.00"))}
+
+
+@pytest.mark.parametrize("report", [jobs.category_share_by_month, jobs.customer_monthly_revenue, jobs.late_sales, jobs.average_order_value])
+def test_reports_read_and_price_the_carts_once(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "userId#" in line for line in plan.splitlines()) == 1

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.schemas import SUM_MONEY
+from starmart.storage import stored
 
 SALES_SLICE_COLUMNS = ("sales_key", "user_id", "product_id", "full_date", "quantity", "total_price")
 
@@ -60,21 +61,12 @@ def revenue_by_city(sales: DataFrame) -> DataFrame:
     return sales.groupBy("city").agg(revenue(), units())
 
 
-def with_share(df: DataFrame, total: DataFrame, out: str, on: list[str] | None = None) -> DataFrame:
-    """Add ``out`` = revenue / the total's ``_total`` (null when zero); ``total`` is one row per ``on``."""
-    if on:
-        joined = df.join(total, on)
-    else:
-        # A one-row total: a bounded broadcast.
-        joined = df.crossJoin(F.broadcast(total))
-    return joined.withColumn(out, _ratio(F.col("revenue"), F.col("_total"))).drop("_total")
-
-
 def customer_purchase_distribution(sales: DataFrame) -> DataFrame:
     """Per buying customer: lines, units, revenue and share of all revenue."""
-    per_user = sales.groupBy("user_id", "username").agg(line_count(), units(), revenue())
-    total = sales.agg(F.sum("total_price").alias("_total"))
-    return with_share(per_user, total, "revenue_share")
+    per_user = stored(sales.groupBy("user_id", "username").agg(line_count(), units(), revenue()), "customers")
+    # A one-row total: a bounded broadcast.
+    joined = per_user.crossJoin(F.broadcast(per_user.agg(F.sum("revenue").alias("_total"))))
+    return joined.withColumn("revenue_share", _ratio(F.col("revenue"), F.col("_total"))).drop("_total")
 
 
 def revenue_seasonality(sales: DataFrame) -> DataFrame:

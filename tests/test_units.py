@@ -16,7 +16,9 @@ from conftest import data_dir
 from starmart.functions import date_key, full_date, line_total, to_money
 from starmart.operators.keys import number_in_order
 from starmart.operators.reports import late_sales, line_value_by_category, products_bought_together
+from starmart.plans.star import Star
 from starmart.sources import api, exports, roster
+from starmart.sources.feeds import Feeds
 from starmart import jobs, schemas
 
 
@@ -211,3 +213,36 @@ def test_a_thirteenth_landing_covers_the_next_january(spark):
 def test_reports_read_and_price_the_carts_once(spark, report):
     plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation [" in line and "userId#" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("report", [jobs.monthly_performance, jobs.late_sales, jobs.top_products_by_revenue, jobs.average_order_value])
+def test_reports_that_show_no_buyer_do_not_join_the_buyers(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Relation [" in line and "address#" in line]
+
+
+def test_each_fault_sets_its_whole_cart_aside(spark):
+    price = lambda p: None if p is None else decimal.Decimal(p)
+    # Made-up landings of a small shop; product 3 costs so much that two of it don't fit.
+    users = [(1, "a", "ann", ("x",), 1, 1), (2, "b", "bo", ("y",), 2, 2)]
+    products = [(1, "cup", price("1.255"), "c", 1, 1), (2, "pot", None, "c", 1, 2), (3, "car", price("99999999"), "d", 1, 3), (1, "cup", price("2"), "c", 2, 4)]
+    carts = {
+        1: (1, 1, [(1, 2), (3, 1)]), 2: (1, 1, [(1, 1), (2, 1)]), 3: (1, 1, [(1, 1), (3, 2)]), 4: (1, 1, [(3, -2)]), 5: (1, 2, [(1, 1)]),
+        6: (2, 2, [(1, 1)]), 7: (1, None, []), 8: (1, None, [(1, 1)]), 9: (1, 1, [(9, 1)]), 10: (1, 1, [(None, 1)]), 11: (1, 1, [(1, None)]),
+        12: (2, 1, [(3, 1), (1, 1)]), 13: (1, 9, [(2, 1)]), 14: (1, 1, None),
+    }
+    rows = [(i, user, "2024-01-02", lines, landing, i) for i, (landing, user, lines) in carts.items()]
+    star = Star(Feeds(
+        spark.createDataFrame(users, "id long, email string, username string, address struct<city: string>, batch_seq int, ord long"),
+        spark.createDataFrame(products, "id long, title string, price decimal(18,6), category string, batch_seq int, ord long"),
+        spark.createDataFrame(rows, "id long, userId long, date string, products array<struct<productId: long, quantity: int>>, batch_seq int, ord long"),
+    ))
+    broken = {(r.ord, r.rule) for r in star.violations.where("table_name = 'raw_carts'").collect()}
+    assert broken == {
+        (2, "unpriced_product"), (3, "total_overflow"), (4, "total_overflow"), (5, "unknown_user"), (8, "unknown_user"), (9, "unknown_product"),
+        (10, "null_line_field"), (10, "unknown_product"), (11, "null_line_field"), (12, "unknown_product"), (13, "unknown_user"), (13, "unpriced_product"),
+        (14, "null_products"),
+    }
+    assert {r.ord for r in star.kept_carts.collect()} == {1, 6, 7}
+    sold = {(r.sales_key, r.username, r.title, str(r.total_price)) for r in star.sales.collect()}
+    assert sold == {(1, "ann", "cup", "2.51"), (2, "ann", "car", "99999999.00"), (3, "bo", "cup", "2.00")}

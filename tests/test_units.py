@@ -246,3 +246,10 @@ def test_each_fault_sets_its_whole_cart_aside(spark):
     assert {r.ord for r in star.kept_carts.collect()} == {1, 6, 7}
     sold = {(r.sales_key, r.username, r.title, str(r.total_price)) for r in star.sales.collect()}
     assert sold == {(1, "ann", "cup", "2.51"), (2, "ann", "car", "99999999.00"), (3, "bo", "cup", "2.00")}
+
+
+def test_deliveries_are_compared_with_their_repeats(spark):
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    assert exports.same_rows(table(1, 2, 2, None), table(2, None, 1, 2))
+    assert not exports.same_rows(table(1, 2, 2), table(1, 1, 2))
+    assert not exports.same_rows(table(1, 2), table(1, 2, 2))

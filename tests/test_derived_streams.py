@@ -10,8 +10,9 @@ from oracle import diff, duck, rows_of_duck, rows_of_spark
 from starmart import jobs
 from starmart.plans import star_sql
 from starmart.plans.warehouse import Warehouse, load_all
-from starmart.sources.feeds import read_feeds
-from starmart.streaming.loader import CategoryRevenue, WaitingCarts
+from starmart.schemas import RAW_CARTS, RAW_PRODUCTS, RAW_USERS
+from starmart.sources.feeds import Feeds, read_feeds
+from starmart.streaming.loader import CategoryRevenue, WaitingCarts, land_in_order
 
 
 def duck_of_folders(folder: str) -> duckdb.DuckDBPyConnection:
@@ -67,3 +68,18 @@ def test_state_goes_on_after_a_stop(loaded, scratch_dir, monkeypatch, derived, s
     derived(warehouse, scratch_dir)(12)
     got, want = rows_of_spark(derived(warehouse, scratch_dir).table()), rows_of_duck(duck(folder), sql)
     assert want and got == want, diff(got, want)
+
+
+def test_landed_files_follow_the_rows_not_the_files_they_came_in(spark, scratch_dir):
+    carts = spark.range(90, numPartitions=9).selectExpr(
+        "id", "id AS userId", "'2024-01-05' AS date", "array(named_struct('productId', 1L, 'quantity', 1)) AS products",
+        "1 AS batch_seq", "id AS ord",
+    )
+    carts = spark.createDataFrame(carts.rdd, RAW_CARTS)
+    feeds = Feeds(spark.createDataFrame([], RAW_USERS), spark.createDataFrame([], RAW_PRODUCTS), carts)
+    files = lambda zone: len(spark.read.parquet(f"{zone}/raw_carts").inputFiles())
+    land_in_order(feeds, f"{scratch_dir}/whole", [1])
+    land_in_order(feeds, f"{scratch_dir}/cut", [1], rows_per_file=30)
+    assert (files(f"{scratch_dir}/whole"), files(f"{scratch_dir}/cut")) == (1, 3)
+    landed = spark.read.schema(RAW_CARTS).parquet(f"{scratch_dir}/cut/raw_carts").select(*carts.columns)
+    assert rows_of_spark(landed) == rows_of_spark(carts)

@@ -18,6 +18,7 @@ texts hold the end token only; without training texts the score is the base's.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -39,6 +40,7 @@ BLOCK_WORDS = 2_000_000
 END = CLASSES  # the class of the end token, which also stands before each text
 SIDE = CLASSES + 1  # classes that a neighbour can have
 PASS_BYTES = 32 << 20
+PLACE_BITS = 22  # enough for both sides of every frequent word
 #: Sweeps end when one makes the text likelier by less than this share.
 LEAST_RISE = 1e-4
 
@@ -189,19 +191,19 @@ def likeliest(around: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.nd
 
 def _listed(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every entry in the rows' lists: the row, the place and the times."""
-    of = np.repeat(np.arange(len(part)), pc.list_value_length(part["places"]).to_numpy())
-    return of, part["places"].flatten().to_numpy(), part["times"].flatten().to_numpy()
+    of = np.repeat(np.arange(len(part)), pc.list_value_length(part["around"]).to_numpy())
+    entries = part["around"].flatten().to_numpy()
+    return of, entries & ((1 << PLACE_BITS) - 1), entries >> PLACE_BITS
 
 
 def _lists(found: DataFrame) -> DataFrame:
-    """(word, places, times) of the rows (word, place, n), whose n are summed first."""
-    both = F.collect_list(F.struct("place", "n")).alias("both")
-    summed = found.groupBy("word", "place").agg(F.sum("n").alias("n")).groupBy("word").agg(both)
-    return summed.select("word", F.col("both.place").alias("places"), F.col("both.n").alias("times"))
+    """(word, around) of the rows (word, place, n): each place and its n as one number. A place may come several times."""
+    entry = F.shiftleft(F.col("n"), PLACE_BITS) + F.col("place")
+    return found.groupBy("word").agg(F.collect_list(entry).alias("around"))
 
 
 def known_neighbours(pairs: DataFrame) -> DataFrame:
-    """(word, places, times) of every known word: twice its neighbour's number, one more if that stands after it."""
+    """(word, around) of every known word, by place: twice its neighbour's number, one more if that stands after it."""
     end = pairs.agg(F.max("first")).first()[0]  # every text begins after an end
     before = F.struct(F.col("second").alias("word"), (2 * F.col("first")).alias("place"), "n")
     after = F.struct(F.col("first").alias("word"), (2 * F.col("second") + 1).alias("place"), "n")
@@ -257,7 +259,7 @@ def cluster_known(pairs: DataFrame, first: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def rare_neighbours(docs: DataFrame, known: np.ndarray, member: np.ndarray) -> DataFrame:
-    """(word, places, times) of every word that isn't known: the classes before and after it, as ``before * (SIDE + 1) + after``.
+    """(word, around) of every word that isn't known, by place: the classes before and after it, as ``before * (SIDE + 1) + after``.
 
     ``SIDE`` stands for a neighbour that isn't known either.
     """
@@ -290,7 +292,7 @@ def place_rare(around: DataFrame, between: np.ndarray) -> DataFrame:
                 new = np.where(new < 0, part["word"].to_numpy() % CLASSES, new)
                 yield part.append_column("class", pa.array(new))
 
-    return around.mapInArrow(place, "word long, places array<long>, times array<long>, class long")
+    return around.mapInArrow(place, "word long, around array<long>, class long")
 
 
 def rare_class_pairs(docs: DataFrame, known: np.ndarray, rare: DataFrame) -> np.ndarray:
@@ -306,8 +308,9 @@ def rare_class_pairs(docs: DataFrame, known: np.ndarray, rare: DataFrame) -> np.
             yield from found.group_by(["first", "second"]).aggregate([([], "count_all")]).to_batches()
 
     between = np.zeros((SIDE + 1, SIDE + 1))
-    each = rare.select("class", F.explode(F.arrays_zip("places", "times")).alias("at")).groupBy("class", "at.places")
-    for c, place, n in each.agg(F.sum("at.times")).collect():
+    each = rare.select("class", F.explode("around").alias("at"))
+    each = each.groupBy("class", F.col("at").bitwiseAND((1 << PLACE_BITS) - 1).alias("place"))
+    for c, place, n in each.agg(F.sum(F.shiftright("at", PLACE_BITS))).collect():
         between[place // (SIDE + 1), c] += n
         between[c, place % (SIDE + 1)] += n
     classes = rare.select("word", "class")
@@ -330,14 +333,16 @@ def _by_block(docs: DataFrame, entries: DataFrame, blocks: int, use: Callable[[p
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = defaultdict(lambda: np.zeros(0, np.uint64))  # a task has whole blocks, and few of them
         for batch in batches:
             words, ends = word_hashes(batch["text"])
             of = np.repeat(batch["block"].to_numpy(), np.diff(ends))
             for block in np.unique(of):
-                own = np.unique(words[of == block])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), block)), pa.array(own.view(np.int64))], ["block", "word"])
+                own[block] = np.union1d(own[block], words[of == block])
+        for block, words in own.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(words.view(np.int64))], ["block", "word"])
 
-    used = dealt.repartition(blocks, "block").mapInArrow(vocabulary, "block long, word long").distinct().join(entries, "word")
+    used = dealt.repartition(blocks, "block").mapInArrow(vocabulary, "block long, word long").join(entries, "word")
     return dealt.groupBy("block").cogroup(used.groupBy("block")).applyInArrow(use, schema)
 
 

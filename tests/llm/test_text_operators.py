@@ -137,6 +137,17 @@ def test_slots_have_no_gaps(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_neighbours_of_known_words_move_once(spark):
+    # Words 0, 1 and 2, and 3 for the end of a text.
+    pairs = spark.createDataFrame([(3, 0, 5), (0, 1, 4), (1, 0, 2), (0, 0, 7), (1, 3, 1 << 33), (3, 2, 1), (2, 3, 1)], "first int, second int, n long")
+    found = class_model.known_neighbours(pairs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    batch = found.toArrow().combine_chunks().to_batches()[0]
+    of, places, times = class_model._listed(batch)
+    got = sorted(zip(batch["word"].to_numpy()[of].tolist(), places.tolist(), times.tolist(), strict=True))
+    assert got == [(0, 2, 2), (0, 3, 4), (0, 6, 5), (1, 0, 4), (1, 1, 2), (1, 7, 1 << 33), (2, 6, 1), (2, 7, 1)]
+
+
 def test_class_model_beats_single_words_and_keeps_their_base(spark):
     draw = random.Random(5)
     kinds = [[f"{k}{i}" for i in range(60)] for k in "abc"]  # a word of one kind is followed by one of the next kind

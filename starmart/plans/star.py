@@ -25,7 +25,7 @@ from starmart.operators.dimensions import (
     latest_by_key,
     price_list,
 )
-from starmart.operators.keys import number_in_order
+from starmart.operators.keys import number_elements, number_in_order
 from starmart.sources.feeds import Feeds
 from starmart.storage import side_by_side, stored
 
@@ -151,37 +151,39 @@ class Star:
     @cached_property
     def kept_lines(self) -> DataFrame:
         """Lines of kept carts with their price and final labels, not numbered."""
-        return self._labelled(checks.cart_lines(self.kept_carts))
+        # Labels come last, so that only reports that show them pay for them.
+        priced = self._with_titles(checks.cart_lines(self.kept_carts))
+        return priced.join(self.user_labels.select("user_id", "username", "city").hint("rebalance"), "user_id", "left")
 
-    @cached_property
-    def numbered_lines(self) -> DataFrame:
-        """Lines of kept carts with ``sales_key``, numbered by (landing, cart position, line position), not yet priced."""
-        return number_in_order(
-            checks.cart_lines(self.kept_carts),
-            "batch_seq",
-            "ord",
-            ["pos"],
-            out="sales_key",
-            bounds=self.feeds.carts.select("batch_seq", "ord"),
-        )
+    def _numbered_lines(self, buyers: DataFrame | None = None) -> DataFrame:
+        """Lines of kept carts with ``sales_key``, numbered by (landing, cart position, line position), not yet priced.
+
+        They get the columns of ``buyers``, found by ``user_id``. Carts are numbered and meet their buyers
+        before they are cut into lines, which are several times as many.
+        """
+        carts = self.kept_carts.where(F.size("products") > 0)
+        carts = number_elements(carts, "batch_seq", "ord", "products", bounds=self.feeds.carts.select("batch_seq", "ord"))
+        if buyers is not None:
+            # One buyer may have a large share of all carts; the rebalance lets Spark split them.
+            carts = carts.join(buyers.hint("rebalance"), "user_id")
+        key = F.col("first_key") + F.col("pos") * F.col("key_step")
+        return checks.cart_lines(carts).withColumn("sales_key", key).drop("first_key", "key_step")
 
     def _priced(self, lines: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
         """Lines of kept carts with ``total_price`` and the other columns of ``products``, found by ``keys``."""
         catalogue = self.prices.select("batch_seq", "product_id", "sale_price").join(products, [*keys], "left")
-        # One product or buyer may have a large share of all sales; the rebalance lets Spark split them.
+        # One product may have a large share of all sales; the rebalance lets Spark split them.
         priced = lines.join(catalogue.hint("rebalance"), ["batch_seq", "product_id"])
         return priced.withColumn("total_price", to_money(line_total(F.col("sale_price"), F.col("quantity"))))
 
-    def _labelled(self, lines: DataFrame) -> DataFrame:
-        # Labels come last, so that only reports that show them pay for them.
-        priced = self._priced(lines, self.product_labels.select("product_id", "title", "category"), "product_id")
-        return priced.join(self.user_labels.select("user_id", "username", "city").hint("rebalance"), "user_id", "left")
+    def _with_titles(self, lines: DataFrame) -> DataFrame:
+        return self._priced(lines, self.product_labels.select("product_id", "title", "category"), "product_id")
 
     @cached_property
     def keyed_lines(self) -> DataFrame:
         """Numbered kept lines with their price and the user and product surrogate keys."""
-        priced = self._priced(self.numbered_lines, self.products.select("product_id", "product_key"), "product_id")
-        return priced.join(self.users.select("user_id", "user_key").hint("rebalance"), "user_id")
+        lines = self._numbered_lines(self.users.select("user_id", "user_key"))
+        return self._priced(lines, self.products.select("product_id", "product_key"), "product_id")
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -199,7 +201,8 @@ class Star:
     @cached_property
     def sales(self) -> DataFrame:
         """Each fact with its final user, product and date labels (``star_join``)."""
-        return self._labelled(self.numbered_lines).select("sales_key", *_sales_columns())
+        lines = self._numbered_lines(self.user_labels.select("user_id", "username", "city"))
+        return self._with_titles(lines).select("sales_key", *_sales_columns())
 
     @cached_property
     def sales_as_sold(self) -> DataFrame:
@@ -211,7 +214,7 @@ class Star:
         # A sold product is always in its landing's own catalogue.
         catalogue = self.kept_products.groupBy("batch_seq", "product_id").agg(last("title", "category"))
         catalogue = catalogue.select("batch_seq", "product_id", "last.*")
-        sold = self._priced(self.numbered_lines, catalogue, "batch_seq", "product_id").withColumnRenamed("batch_seq", "batch_id")
+        sold = self._priced(self._numbered_lines(), catalogue, "batch_seq", "product_id").withColumnRenamed("batch_seq", "batch_id")
         in_force = (F.col("batch_id") >= F.col("since")) & (F.col("until").isNull() | (F.col("batch_id") < F.col("until")))
         # One buyer may own a large share of all sales; the rebalance lets Spark split them.
         return (

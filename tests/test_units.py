@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starmart.functions import date_key, full_date, line_total, to_money
-from starmart.operators.keys import number_in_order
+from starmart.operators.keys import number_elements, number_in_order
 from starmart.operators.reports import late_sales, line_value_by_category, products_bought_together
 from starmart.plans.star import Star
 from starmart.sources import api, exports, roster
@@ -253,3 +253,21 @@ def test_deliveries_are_compared_with_their_repeats(spark):
     assert exports.same_rows(table(1, 2, 2, None), table(2, None, 1, 2))
     assert not exports.same_rows(table(1, 2, 2), table(1, 1, 2))
     assert not exports.same_rows(table(1, 2), table(1, 2, 2))
+
+
+def test_list_elements_get_the_keys_of_their_own_rows(spark):
+    rows = [(b, o, list(range(o % 5))) for b in (1, 2) for o in range(0, 900, 7)]
+    rows += [r for r in rows if r[1] % 3 == 0]  # copies
+    df = spark.createDataFrame(rows, "b int, o long, parts array<int>").repartition(5)
+    keys = number_elements(df, "b", "o", "parts", rows_per_bucket=16)
+    keyed = keys.select("b", "o", F.posexplode("parts").alias("i", "part"), "first_key", "key_step")
+    got = keyed.select("b", "o", "part", (F.col("first_key") + F.col("i") * F.col("key_step")).alias("k"))
+    want = number_in_order(df.select("b", "o", F.explode("parts").alias("part")), "b", "o", ["part"], out="k")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("b", "o", "part", "k").collect()))
+
+
+def test_carts_meet_their_buyers_before_they_are_cut_into_lines(spark):
+    plan = jobs.star_of(spark, data_dir("sf0.001")).facts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda text: min(len(line) - len(line.lstrip(" :+-")) for line in plan if text in line)
+    assert depth("Generate posexplode(products") < depth("Window [")
+    assert depth("Generate posexplode(products") < depth("(user_id")
